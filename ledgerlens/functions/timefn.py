@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,16 @@ def month_start(ts: Column) -> Column:
 def minus_days(ts: Column, days: int) -> Column:
     """``ts`` minus ``days`` times 24 hours, exactly."""
     return ts - F.make_dt_interval(F.lit(days))
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less ``ts`` (no zone applied)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))

@@ -13,6 +13,9 @@ task. ``exact_percentiles`` instead:
 4. runs a running sum inside each (partition, group) and keeps only the
    values that cover a wanted rank, then interpolates.
 
+Steps 2-4 are ``prefix_sums``, which also serves exact rank statistics such
+as the area under the ROC curve.
+
 No task ever holds more than one range partition of distinct values.
 Interpolation is linear between ranks: for ``n`` values and probability ``p``
 the position is ``(n - 1) p``, as in numpy's default and Spark's ``percentile``.
@@ -32,6 +35,38 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def prefix_sums(df: DataFrame, by: list[str], order: str, sums: list[str],
+                partitions: int | None = None) -> DataFrame:
+    """For rows unique per (group, ``order``): each row with ``<s>_before``, the sum
+    of ``s`` over the group's rows with a smaller ``order``, and ``<s>_total``.
+
+    Rows are range-partitioned by (group, order); per-partition totals (at most
+    partitions + groups rows) give each partition its offset, and a running
+    sum inside each (partition, group) finishes the job. The range exchange is
+    planned once and reused by both branches, so every row keeps its partition.
+    Group keys are compared null-safely.
+    """
+    group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+    ranged = (df.select(group.alias(_G), *[F.col(c) for c in by if c != order], order, *sums)
+              .repartitionByRange(_partitions(df, partitions), _G, order)
+              .withColumn("_pid", F.spark_partition_id()))
+    per_part = ranged.groupBy(_G, "_pid").agg(*[F.sum(s).alias(f"_p_{s}") for s in sums])
+    earlier = Window.partitionBy(_G).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(_G)
+    offsets = per_part.select(
+        _G, "_pid",
+        *[F.coalesce(F.sum(f"_p_{s}").over(earlier), F.lit(0)).alias(f"_off_{s}") for s in sums],
+        *[F.sum(f"_p_{s}").over(whole).alias(f"{s}_total") for s in sums])
+    running = Window.partitionBy("_pid", _G).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_run = ranged.select(
+        "*", *[F.coalesce(F.sum(s).over(running), F.lit(0)).alias(f"_run_{s}") for s in sums])
+    joined = with_run.join(offsets, [_G, "_pid"])
+    return joined.select(
+        *[F.col(c) for c in joined.columns if not c.startswith("_") or c == order], _G,
+        *[(F.col(f"_off_{s}") + F.col(f"_run_{s}")).alias(f"{s}_before") for s in sums])
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
                       by: list[str] | None = None, partitions: int | None = None,
                       count_as: str | None = None) -> DataFrame:
@@ -42,32 +77,19 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
     keys may be null; they are compared null-safely.
     """
     by = by or []
-    group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    x = (df.select(group.alias(_G), F.col(value).cast("double").alias("_v"))
+    x = (df.select(*by, F.col(value).cast("double").alias("_v"))
          .filter(F.col("_v").isNotNull()))
-    counts = x.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (counts.repartitionByRange(_partitions(df, partitions), _G, "_v")
-              .withColumn("_pid", F.spark_partition_id()))
-
-    per_part = ranged.groupBy(_G, "_pid").agg(F.sum("_c").alias("_pc"))
-    before = Window.partitionBy(_G).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (per_part
-               .withColumn("_off", F.coalesce(F.sum("_pc").over(before), F.lit(0)))
-               .withColumn("_n", F.sum("_pc").over(Window.partitionBy(_G)))
-               .drop("_pc"))
-
-    running = Window.partitionBy("_pid", _G).orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, 0)
-    ranked = (ranged.withColumn("_cum", F.sum("_c").over(running))
-              .join(offsets, [_G, "_pid"]))
-    first_rank = F.col("_off") + F.col("_cum") - F.col("_c")
-    last_rank = F.col("_off") + F.col("_cum") - 1
+    counts = x.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("c"))
+    ranked = prefix_sums(counts, by, "_v", ["c"], partitions)
+    first_rank = F.col("c_before")
+    last_rank = F.col("c_before") + F.col("c") - 1
+    n = F.col("c_total")
 
     wanted, picks = [], []
     for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(float(p))
+        h = (n - 1) * F.lit(float(p))
         lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("_n") - 1)
+        hi = F.least(lo + 1, n - 1)
         cover_lo = (first_rank <= lo) & (lo <= last_rank)
         cover_hi = (first_rank <= hi) & (hi <= last_rank)
         wanted += [cover_lo, cover_hi]
@@ -77,7 +99,7 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
     keep = wanted[0]
     for w in wanted[1:]:
         keep = keep | w
-    chosen = ranked.filter(keep).groupBy(_G).agg(F.first("_n").alias("_n"), *picks)
+    chosen = ranked.filter(keep).groupBy(_G).agg(F.first("c_total").alias("_n"), *picks)
 
     out_cols = [F.col(f"{_G}.{c}").alias(c) for c in by]
     for name in probs:
