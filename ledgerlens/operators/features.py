@@ -17,6 +17,8 @@ feature row but still set the time bounds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -212,3 +214,54 @@ def monthly_salary_months(tx: DataFrame) -> DataFrame:
     return (tagged.groupBy("customer_id", month_start(F.col("txn_timestamp")).alias("month"))
             .agg(F.count(F.lit(1)).alias("n_credits"),
                  F.max(F.col("is_salary").cast("int")).alias("has_salary")))
+
+
+def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: dt.date,
+                              recent_days: int = 30, min_salary_ratio: float = 0.9) -> DataFrame:
+    """Point-in-time features at each month end from ``first_month`` to ``last_month``.
+
+    For snapshot month m, ``as_of`` is the first instant of the next month; only
+    dated rows before it count and ``as_of`` is the reference time. Month
+    partials are computed once and each is added to every snapshot at or after
+    its month, so the work is one pass over the rows plus a small fan-out of
+    (customer, month) partials, not one pass per snapshot. Credits of the last
+    ``recent_days`` are fanned out only to the one or two snapshots they fall in.
+    """
+    end = dt.datetime.combine(_add_month(last_month), dt.time())
+    ts = F.col("txn_timestamp")
+    rows = _feature_rows(tx).filter(ts.isNotNull() & (ts < F.lit(end)))
+    partials = month_partials(rows, ["customer_id"])
+    first_lit, last_lit = F.lit(first_month), F.lit(last_month)
+    one_month = F.expr("interval 1 month")
+
+    def fan_out(df: DataFrame, start) -> DataFrame:
+        return df.withColumn("snapshot_month", F.explode(
+            F.sequence(F.greatest(start, first_lit), last_lit, one_month))).filter(
+            F.col("snapshot_month") >= start)
+
+    snap = fan_out(partials.filter(F.col(MONTH) <= last_lit), F.col(MONTH))
+    totals = customer_totals(snap, ["snapshot_month", "customer_id"])
+
+    as_of = F.add_months(F.col("snapshot_month"), 1).cast("timestamp_ntz")
+    credits = rows.filter(F.col("amount") > 0).select(
+        "customer_id", "txn_timestamp", "amount", month_start(ts).alias("_m"))
+    horizon = month_start(ts + F.make_dt_interval(F.lit(recent_days)))
+    recent = (credits.withColumn("snapshot_month", F.explode(
+                  F.sequence(F.col("_m"), F.least(horizon, last_lit), one_month)))
+              .filter((F.col("snapshot_month") >= first_lit)
+                      & (ts >= minus_days(as_of, recent_days)) & (ts < as_of))
+              .groupBy("snapshot_month", "customer_id")
+              .agg(F.sum("amount").alias("recent_credit")))
+
+    month_first = partials.groupBy(MONTH).agg(F.min("min_ts").alias("_mf"))
+    firsts = (fan_out(month_first.filter(F.col(MONTH) <= last_lit), F.col(MONTH))
+              .groupBy("snapshot_month").agg(F.min("_mf").alias("first_ts")))
+
+    joined = (totals.join(recent, ["snapshot_month", "customer_id"], "left")
+              .join(F.broadcast(firsts), "snapshot_month"))
+    out = derive_features(joined, as_of, F.col("first_ts"), min_salary_ratio)
+    return out.select("snapshot_month", "customer_id", *FEATURE_COLUMNS)
+
+
+def _add_month(d: dt.date) -> dt.date:
+    return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)

@@ -16,7 +16,8 @@ task. ``exact_percentiles`` instead:
 Steps 2-4 are ``prefix_sums``, which also serves exact rank statistics such
 as the area under the ROC curve.
 
-No task ever holds more than one range partition of distinct values.
+No task ever holds more than one range partition of distinct values. The
+distinct counts are written once to the checkpoint folder (see ``prefix_sums``).
 Interpolation is linear between ranks: for ``n`` values and probability ``p``
 the position is ``(n - 1) p``, as in numpy's default and Spark's ``percentile``.
 """
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpoint_root
+
 _G = "_qgroup"
 
 
@@ -42,14 +45,18 @@ def prefix_sums(df: DataFrame, by: list[str], order: str, sums: list[str],
 
     Rows are range-partitioned by (group, order); per-partition totals (at most
     partitions + groups rows) give each partition its offset, and a running
-    sum inside each (partition, group) finishes the job. The range exchange is
-    planned once and reused by both branches, so every row keeps its partition.
-    Group keys are compared null-safely.
+    sum inside each (partition, group) finishes the job. Range bounds come from
+    a sample, so the partitioned rows are checkpointed (eagerly, to the
+    session's checkpoint folder) with their partition id stored: both
+    branches, and any retry, then see the same assignment. Group keys are
+    compared null-safely.
     """
+    checkpoint_root(df.sparkSession)
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
     ranged = (df.select(group.alias(_G), *[F.col(c) for c in by if c != order], order, *sums)
               .repartitionByRange(_partitions(df, partitions), _G, order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     per_part = ranged.groupBy(_G, "_pid").agg(*[F.sum(s).alias(f"_p_{s}") for s in sums])
     earlier = Window.partitionBy(_G).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(_G)
