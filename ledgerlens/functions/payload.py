@@ -45,29 +45,34 @@ def is_json_number(value: Column) -> Column:
     return t.isin(*_INT_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def number_or_numeric_text(value: Column) -> tuple[Column, Column]:
+def _is_number_type(t: Column) -> Column:
+    return t.isin(*_INT_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
+
+
+def number_or_numeric_text(value: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(ok, double value) for a required number: a JSON number, a string
-    holding a decimal number, or a boolean (1 or 0)."""
-    t = json_type(value)
+    holding a decimal number, or a boolean (1 or 0). ``t`` is the value's JSON
+    type when already computed."""
+    t = json_type(value) if t is None else t
     text = F.try_variant_get(value, "$", "string")
     as_text = (t == "STRING") & text.rlike(DECIMAL_TEXT_RE)
     boolean = t == "BOOLEAN"
-    ok = F.coalesce(is_json_number(value) | as_text | boolean, F.lit(False))
-    number = (F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+    ok = F.coalesce(_is_number_type(t) | as_text | boolean, F.lit(False))
+    number = (F.when(_is_number_type(t), F.try_variant_get(value, "$", "double"))
               .when(as_text, F.trim(text).try_cast("double"))
               .when(boolean, F.when(F.try_variant_get(value, "$", "boolean"), 1.0)
                     .otherwise(0.0)))
     return ok, F.when(ok, number)
 
 
-def whole_number(value: Column) -> tuple[Column, Column]:
+def whole_number(value: Column, t: Column | None = None) -> tuple[Column, Column]:
     """(ok, int value) for an optional count: absent gives 0; a JSON integer, a
     number with zero fraction, a string of digits with optional sign, or a
     boolean (1 or 0). JSON null and fractions fail."""
-    t = json_type(value)
+    t = json_type(value) if t is None else t
     as_double = F.try_variant_get(value, "$", "double")
     text = F.try_variant_get(value, "$", "string")
-    numeric_whole = is_json_number(value) & (as_double == F.floor(as_double))
+    numeric_whole = _is_number_type(t) & (as_double == F.floor(as_double))
     text_whole = (t == "STRING") & text.rlike(INTEGER_TEXT_RE)
     boolean = t == "BOOLEAN"
     number = (F.when(numeric_whole, as_double.try_cast("int"))
@@ -79,42 +84,40 @@ def whole_number(value: Column) -> tuple[Column, Column]:
     return ok, F.when(absent, F.lit(0)).when(ok, number)
 
 
-def validated_payload(text: Column, parsed: Column | None = None) -> Column:
-    """A struct: ``valid``, ``error`` (first failing rule, null when valid) and the
-    nine typed inputs (null unless valid).
+def payload_checks(text: Column, parsed: Column | None = None,
+                   fields: dict[str, tuple[Column, Column]] | None = None
+                   ) -> tuple[Column, dict[str, Column]]:
+    """(``error``, raw values): the first failing rule (null when valid) and each
+    input's parsed value before the validity mask.
 
-    ``parsed`` is the text already parsed by ``parse_object``; pass it as a
-    projected column so the JSON is parsed once per row.
+    ``parsed`` is the text already parsed by ``parse_object`` and ``fields``
+    maps each input to its (variant, JSON type) columns; pass them as projected
+    columns so each is computed once per row and the generated code stays small.
     """
     parsed = parse_object(text) if parsed is None else parsed
+    fields = fields or {n: (field(parsed, n), json_type(field(parsed, n))) for n in MODEL_INPUTS}
     checks, values = [], {}
     obj = is_object(parsed)
     for name in REQUIRED_NUMBERS:
-        v = field(parsed, name)
-        ok, number = number_or_numeric_text(v)
+        v, t = fields[name]
+        ok, number = number_or_numeric_text(v, t)
         reason = (F.when(v.isNull(), F.lit(f"missing {name}"))
                   .when(F.is_variant_null(v), F.lit(f"null {name}"))
                   .otherwise(F.lit(f"not a number: {name}")))
         checks.append((ok, reason))
-        values[name] = number
+        values[name] = number.cast("double")
     for name in OPTIONAL_COUNTS:
-        v = field(parsed, name)
-        ok, number = whole_number(v)
+        v, t = fields[name]
+        ok, number = whole_number(v, t)
         reason = (F.when(F.is_variant_null(v), F.lit(f"null {name}"))
                   .otherwise(F.lit(f"not a whole number: {name}")))
         checks.append((ok, reason))
-        values[name] = number
+        values[name] = number.cast("int")
     error = F.when(~obj, F.when(F.coalesce(text, F.lit("")) == "", F.lit("empty payload"))
                    .otherwise(F.lit("not a JSON object")))
     for ok, reason in checks:
         error = error.when(~ok, reason)
-    valid = error.isNull()
-    fields = [valid.alias("valid"), error.alias("error")]
-    for name in REQUIRED_NUMBERS:
-        fields.append(F.when(valid, values[name]).cast("double").alias(name))
-    for name in OPTIONAL_COUNTS:
-        fields.append(F.when(valid, values[name]).cast("int").alias(name))
-    return F.struct(*fields)
+    return error, values
 
 
 # Reasons a logged response fails the strict rule, in the order they are checked.

@@ -65,7 +65,7 @@ def tag_keyword_sets(tx: DataFrame, salary=SALARY_KEYWORDS, risky=RISKY_KEYWORDS
     )
 
 
-def _feature_rows(tx: DataFrame) -> DataFrame:
+def feature_rows(tx: DataFrame) -> DataFrame:
     """Rows with a customer, reduced to the columns the features read."""
     rows = tx.filter(F.col("customer_id").isNotNull())
     return tag_keyword_sets(
@@ -194,7 +194,7 @@ def customer_features(tx: DataFrame, recent_days: int = 30,
     Projecting a subset prunes the aggregates it does not need.
     """
     bounds = time_bounds(tx).select("first_ts", "ref_ts")
-    rows = _feature_rows(tx).crossJoin(F.broadcast(bounds))
+    rows = feature_rows(tx).crossJoin(F.broadcast(bounds))
     cutoff = minus_days(F.col("ref_ts"), recent_days)
     partials = month_partials(rows, ["customer_id", "first_ts", "ref_ts"], cutoff)
     totals = customer_totals(partials, ["customer_id", "first_ts", "ref_ts"])
@@ -229,7 +229,7 @@ def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: d
     """
     end = dt.datetime.combine(_add_month(last_month), dt.time())
     ts = F.col("txn_timestamp")
-    rows = _feature_rows(tx).filter(ts.isNotNull() & (ts < F.lit(end)))
+    rows = feature_rows(tx).filter(ts.isNotNull() & (ts < F.lit(end)))
     partials = month_partials(rows, ["customer_id"])
     first_lit, last_lit = F.lit(first_month), F.lit(last_month)
     one_month = F.expr("interval 1 month")

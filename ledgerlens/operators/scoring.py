@@ -45,12 +45,24 @@ def classify(probability: Column, threshold: float = 0.5) -> Column:
 
 
 def validate_payloads(requests: DataFrame) -> DataFrame:
-    """Each request with ``valid``, ``error`` and the nine typed inputs."""
-    parsed = requests.select("request_id", "customer_id", "payload",
-                             PL.parse_object(F.col("payload")).alias("_json"))
-    checked = parsed.select("request_id", "customer_id",
-                            PL.validated_payload(F.col("payload"), F.col("_json")).alias("_r"))
-    return checked.select("request_id", "customer_id", "_r.*")
+    """Each request with ``valid``, ``error`` and the nine typed inputs.
+
+    The JSON is parsed once, then each input's variant and JSON type are
+    projected once, and only then are the rules applied.
+    """
+    base = ["request_id", "customer_id", "payload"]
+    parsed = requests.select(*base, PL.parse_object(F.col("payload")).alias("_json"))
+    extracted = parsed.select(*base, "_json", *[PL.field(F.col("_json"), n).alias(f"_v_{n}")
+                                                for n in MODEL_INPUTS])
+    typed = extracted.select("*", *[PL.json_type(F.col(f"_v_{n}")).alias(f"_t_{n}")
+                                    for n in MODEL_INPUTS])
+    fields = {n: (F.col(f"_v_{n}"), F.col(f"_t_{n}")) for n in MODEL_INPUTS}
+    error, values = PL.payload_checks(F.col("payload"), F.col("_json"), fields)
+    checked = typed.select("request_id", "customer_id", error.alias("error"),
+                           *[values[n].alias(f"_x_{n}") for n in MODEL_INPUTS])
+    valid = F.col("error").isNull()
+    return checked.select("request_id", "customer_id", valid.alias("valid"), "error",
+                          *[F.when(valid, F.col(f"_x_{n}")).alias(n) for n in MODEL_INPUTS])
 
 
 def score_valid(validated: DataFrame, model: LogisticModel | None) -> DataFrame:
