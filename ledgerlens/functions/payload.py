@@ -86,9 +86,12 @@ def whole_number(value: Column, t: Column | None = None) -> tuple[Column, Column
 
 def payload_checks(text: Column, parsed: Column | None = None,
                    fields: dict[str, tuple[Column, Column]] | None = None
-                   ) -> tuple[Column, dict[str, Column]]:
-    """(``error``, raw values): the first failing rule (null when valid) and each
-    input's parsed value before the validity mask.
+                   ) -> tuple[Column, Column, dict[str, Column]]:
+    """(``valid``, ``error``, raw values): whether every rule passes, the first
+    failing rule (null when valid) and each input's value before the mask.
+
+    ``valid`` is a plain conjunction that does not go through ``error``, so a
+    filter on it stays small when the optimizer pushes it down.
 
     ``parsed`` is the text already parsed by ``parse_object`` and ``fields``
     maps each input to its (variant, JSON type) columns; pass them as projected
@@ -115,9 +118,11 @@ def payload_checks(text: Column, parsed: Column | None = None,
         values[name] = number.cast("int")
     error = F.when(~obj, F.when(F.coalesce(text, F.lit("")) == "", F.lit("empty payload"))
                    .otherwise(F.lit("not a JSON object")))
+    valid = obj
     for ok, reason in checks:
         error = error.when(~ok, reason)
-    return error, values
+        valid = valid & ok
+    return valid, error, values
 
 
 # Reasons a logged response fails the strict rule, in the order they are checked.

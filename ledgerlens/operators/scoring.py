@@ -57,12 +57,13 @@ def validate_payloads(requests: DataFrame) -> DataFrame:
     typed = extracted.select("*", *[PL.json_type(F.col(f"_v_{n}")).alias(f"_t_{n}")
                                     for n in MODEL_INPUTS])
     fields = {n: (F.col(f"_v_{n}"), F.col(f"_t_{n}")) for n in MODEL_INPUTS}
-    error, values = PL.payload_checks(F.col("payload"), F.col("_json"), fields)
-    checked = typed.select("request_id", "customer_id", error.alias("error"),
+    valid, error, values = PL.payload_checks(F.col("payload"), F.col("_json"), fields)
+    checked = typed.select("request_id", "customer_id", valid.alias("valid"),
+                           error.alias("error"),
                            *[values[n].alias(f"_x_{n}") for n in MODEL_INPUTS])
-    valid = F.col("error").isNull()
-    return checked.select("request_id", "customer_id", valid.alias("valid"), "error",
-                          *[F.when(valid, F.col(f"_x_{n}")).alias(n) for n in MODEL_INPUTS])
+    return checked.select("request_id", "customer_id", "valid", "error",
+                          *[F.when(F.col("valid"), F.col(f"_x_{n}")).alias(n)
+                            for n in MODEL_INPUTS])
 
 
 def score_valid(validated: DataFrame, model: LogisticModel | None) -> DataFrame:
