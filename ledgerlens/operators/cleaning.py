@@ -10,9 +10,9 @@ from landing in a single task:
 - the neighbour fill orders rows by (customer, id) with a range partitioning,
   which splits a large customer across many partitions, scans each partition
   locally, and stitches partition edges through a per-(customer, partition)
-  summary that is no larger than partitions plus customers. The partitioned
-  rows are checkpointed with their partition id, so the scan and the summary
-  read the same assignment even after a retry.
+  summary that is no larger than partitions plus customers. The scanned rows
+  are checkpointed with their partition id, so the summary and the final pass
+  read one stored scan, consistent even after a retry.
 """
 
 from __future__ import annotations
@@ -125,7 +125,14 @@ def _order_cols() -> list[Column]:
             F.col("loaded_at").asc_nulls_last(), F.col("amount").asc_nulls_last()]
 
 
-def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None) -> DataFrame:
+def _reverse_order_cols() -> list[Column]:
+    """``_order_cols`` reversed, so "next" becomes "previous" in a running frame."""
+    return [F.col("transaction_id").desc_nulls_last(), F.col("txn_timestamp").desc_nulls_first(),
+            F.col("loaded_at").desc_nulls_first(), F.col("amount").desc_nulls_first()]
+
+
+def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
+                                carry: list[str] | None = None) -> DataFrame:
     """Fill null times from neighbouring transactions when a customer's ids follow time.
 
     Rows of a customer are ordered by transaction_id. The customer is
@@ -135,29 +142,37 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None) ->
     rounded down to whole seconds, where ``gap`` is (last - first known) /
     (known count - 1). Customers with no known time and null-time rows of
     non-sequential customers are dropped; rows without a customer or an id pass
-    through unchanged.
+    through unchanged. ``carry`` names the other columns to keep (default: all).
     """
     spark = tx.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = ["transaction_id", "customer_id", "txn_timestamp", "loaded_at", "amount"]
+    out_cols = ["transaction_id", "customer_id", "txn_timestamp",
+                *[c for c in (tx.columns if carry is None else carry)
+                  if c not in ("transaction_id", "customer_id", "txn_timestamp")]]
+    tx = tx.select(*dict.fromkeys([*keys, *out_cols]))
     passing = (tx.filter(F.col("customer_id").isNull() | F.col("transaction_id").isNull())
                .withColumn("imputed", F.lit(False)))
     rows = (tx.filter(F.col("customer_id").isNotNull() & F.col("transaction_id").isNotNull())
             .withColumn("_us", epoch_micros(F.col("txn_timestamp"))))
-    checkpoint_root(spark)
     ranged = (rows.repartitionByRange(n_parts, F.col("customer_id"), *_order_cols())
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn("_pid", F.spark_partition_id()))
 
+    # Every frame runs from the partition start, so each window is one linear
+    # pass; "next known" is "previous known" in the reversed order.
     local = Window.partitionBy("_pid", "customer_id").orderBy(*_order_cols())
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    after = local.rowsBetween(1, Window.unboundedFollowing)
+    after = (Window.partitionBy("_pid", "customer_id").orderBy(*_reverse_order_cols())
+             .rowsBetween(Window.unboundedPreceding, -1))
     known_rn = F.when(F.col("_us").isNotNull(), F.col("_rn"))
     scanned = (ranged.withColumn("_rn", F.row_number().over(local))
                .withColumn("_prev_us", F.last("_us", ignorenulls=True).over(before))
                .withColumn("_prev_rn", F.last(known_rn, ignorenulls=True).over(before))
-               .withColumn("_next_us", F.first("_us", ignorenulls=True).over(after))
-               .withColumn("_next_rn", F.first(known_rn, ignorenulls=True).over(after))
+               .withColumn("_next_us", F.last("_us", ignorenulls=True).over(after))
+               .withColumn("_next_rn", F.last(known_rn, ignorenulls=True).over(after))
                .withColumn("_drop", F.coalesce(F.col("_us") < F.col("_prev_us"), F.lit(False))))
+    checkpoint_root(spark)
+    scanned = scanned.checkpoint(eager=True)
 
     summary = scanned.groupBy("customer_id", "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -167,7 +182,8 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None) ->
         F.max("_us").alias("_max_us"), F.max("_drop").alias("_local_drop"))
     by_cust = Window.partitionBy("customer_id").orderBy("_pid")
     earlier = by_cust.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_cust.rowsBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy("customer_id").orderBy(F.col("_pid").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy("customer_id")
     edges = (summary
              .withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
@@ -175,8 +191,8 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None) ->
              .withColumn("_last_g", F.col("_off") + F.col("_last_rn"))
              .withColumn("_pp_us", F.last("_last_us", ignorenulls=True).over(earlier))
              .withColumn("_pp_g", F.last("_last_g", ignorenulls=True).over(earlier))
-             .withColumn("_np_us", F.first("_first_us", ignorenulls=True).over(later))
-             .withColumn("_np_g", F.first("_first_g", ignorenulls=True).over(later))
+             .withColumn("_np_us", F.last("_first_us", ignorenulls=True).over(later))
+             .withColumn("_np_g", F.last("_first_g", ignorenulls=True).over(later))
              .withColumn("_edge_drop", F.coalesce(F.col("_first_us") < F.col("_pp_us"),
                                                   F.lit(False)))
              .withColumn("_broken", F.max(F.col("_local_drop") | F.col("_edge_drop")).over(whole))
@@ -203,5 +219,5 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None) ->
            .withColumn("imputed", missing)
            .withColumn("txn_timestamp", F.when(missing, from_epoch_micros(whole_seconds))
                        .otherwise(F.col("txn_timestamp")))
-           .select(*tx.columns, "imputed"))
-    return out.unionByName(passing)
+           .select(*out_cols, "imputed"))
+    return out.unionByName(passing.select(*out_cols, "imputed"))

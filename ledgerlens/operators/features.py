@@ -193,11 +193,11 @@ def customer_features(tx: DataFrame, recent_days: int = 30,
     ``credit_last_30d``, ``credit_months``, ``salary_months``, ``salary_ratio``.
     Projecting a subset prunes the aggregates it does not need.
     """
-    bounds = time_bounds(tx).select("first_ts", "ref_ts")
-    rows = feature_rows(tx).crossJoin(F.broadcast(bounds))
+    bounds = F.broadcast(time_bounds(tx).select("first_ts", "ref_ts"))
+    rows = feature_rows(tx).crossJoin(bounds)
     cutoff = minus_days(F.col("ref_ts"), recent_days)
-    partials = month_partials(rows, ["customer_id", "first_ts", "ref_ts"], cutoff)
-    totals = customer_totals(partials, ["customer_id", "first_ts", "ref_ts"])
+    partials = month_partials(rows, ["customer_id"], cutoff)
+    totals = customer_totals(partials, ["customer_id"]).crossJoin(bounds)
     return derive_features(totals, F.col("ref_ts"), F.col("first_ts"), min_salary_ratio)
 
 
@@ -217,8 +217,10 @@ def monthly_salary_months(tx: DataFrame) -> DataFrame:
 
 
 def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: dt.date,
-                              recent_days: int = 30, min_salary_ratio: float = 0.9) -> DataFrame:
-    """Point-in-time features at each month end from ``first_month`` to ``last_month``.
+                              recent_days: int = 30, min_salary_ratio: float = 0.9,
+                              only: list[dt.date] | None = None) -> DataFrame:
+    """Point-in-time features at each month end from ``first_month`` to ``last_month``
+    (or only at the months listed in ``only``).
 
     For snapshot month m, ``as_of`` is the first instant of the next month; only
     dated rows before it count and ``as_of`` is the reference time. Month
@@ -234,9 +236,12 @@ def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: d
     first_lit, last_lit = F.lit(first_month), F.lit(last_month)
     one_month = F.expr("interval 1 month")
 
+    wanted = F.array(*[F.lit(m) for m in sorted(only)]) if only else None
+
     def fan_out(df: DataFrame, start) -> DataFrame:
-        return df.withColumn("snapshot_month", F.explode(
-            F.sequence(F.greatest(start, first_lit), last_lit, one_month))).filter(
+        months = (F.filter(wanted, lambda m: m >= start) if wanted is not None
+                  else F.sequence(F.greatest(start, first_lit), last_lit, one_month))
+        return df.withColumn("snapshot_month", F.explode(months)).filter(
             F.col("snapshot_month") >= start)
 
     snap = fan_out(partials.filter(F.col(MONTH) <= last_lit), F.col(MONTH))
@@ -249,6 +254,8 @@ def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: d
     recent = (credits.withColumn("snapshot_month", F.explode(
                   F.sequence(F.col("_m"), F.least(horizon, last_lit), one_month)))
               .filter((F.col("snapshot_month") >= first_lit)
+                      & (F.array_contains(wanted, F.col("snapshot_month"))
+                         if wanted is not None else F.lit(True))
                       & (ts >= minus_days(as_of, recent_days)) & (ts < as_of))
               .groupBy("snapshot_month", "customer_id")
               .agg(F.sum("amount").alias("recent_credit")))

@@ -46,30 +46,32 @@ def prefix_sums(df: DataFrame, by: list[str], order: str, sums: list[str],
     Rows are range-partitioned by (group, order); per-partition totals (at most
     partitions + groups rows) give each partition its offset, and a running
     sum inside each (partition, group) finishes the job. Range bounds come from
-    a sample, so the partitioned rows are checkpointed (eagerly, to the
-    session's checkpoint folder) with their partition id stored: both
-    branches, and any retry, then see the same assignment. Group keys are
-    compared null-safely.
+    a sample, so the partitioned rows and their running sums are checkpointed
+    (eagerly, to the session's checkpoint folder) with the partition id stored:
+    the offsets and the final pass then read one stored result, the same on
+    any retry. Group keys are compared null-safely; the group's key columns
+    come back as fields of a struct column.
     """
-    checkpoint_root(df.sparkSession)
     group = F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
-    ranged = (df.select(group.alias(_G), *[F.col(c) for c in by if c != order], order, *sums)
+    ranged = (df.select(group.alias(_G), order, *sums)
               .repartitionByRange(_partitions(df, partitions), _G, order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-    per_part = ranged.groupBy(_G, "_pid").agg(*[F.sum(s).alias(f"_p_{s}") for s in sums])
+              .withColumn("_pid", F.spark_partition_id()))
+    running = Window.partitionBy("_pid", _G).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    checkpoint_root(df.sparkSession)
+    with_run = ranged.select(
+        "*", *[F.coalesce(F.sum(s).over(running), F.lit(0)).alias(f"_run_{s}") for s in sums]
+    ).checkpoint(eager=True)
+    per_part = with_run.groupBy(_G, "_pid").agg(*[F.sum(s).alias(f"_p_{s}") for s in sums])
     earlier = Window.partitionBy(_G).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(_G)
     offsets = per_part.select(
         _G, "_pid",
         *[F.coalesce(F.sum(f"_p_{s}").over(earlier), F.lit(0)).alias(f"_off_{s}") for s in sums],
         *[F.sum(f"_p_{s}").over(whole).alias(f"{s}_total") for s in sums])
-    running = Window.partitionBy("_pid", _G).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_run = ranged.select(
-        "*", *[F.coalesce(F.sum(s).over(running), F.lit(0)).alias(f"_run_{s}") for s in sums])
     joined = with_run.join(offsets, [_G, "_pid"])
     return joined.select(
+        *[F.col(f"{_G}.{c}").alias(c) for c in by if c != order],
         *[F.col(c) for c in joined.columns if not c.startswith("_") or c == order], _G,
         *[(F.col(f"_off_{s}") + F.col(f"_run_{s}")).alias(f"{s}_before") for s in sums])
 

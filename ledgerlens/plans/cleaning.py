@@ -22,7 +22,8 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str,
 
 
 def impute_time_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.impute_time_from_neighbours(tables.read_bank_txns(spark, data_dir)).select(
+    return CL.impute_time_from_neighbours(tables.read_bank_txns(spark, data_dir),
+                                          carry=["amount"]).select(
         "transaction_id", "customer_id", "txn_timestamp", "amount", "imputed")
 
 

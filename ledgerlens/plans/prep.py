@@ -93,8 +93,7 @@ def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: dt.date = DR
                       current: dt.date = DRIFT_CURRENT) -> DataFrame:
     tx = tables.read_bank_txns(spark, data_dir)
     lo, hi = min(baseline, current), max(baseline, current)
-    snaps = feat.monthly_feature_snapshots(tx, lo, hi).filter(
-        F.col("snapshot_month").isin(baseline, current))
+    snaps = feat.monthly_feature_snapshots(tx, lo, hi, only=[baseline, current])
     return MON.feature_drift_psi(snaps.filter(F.col("snapshot_month") == baseline),
                                  snaps.filter(F.col("snapshot_month") == current),
                                  FEATURE_COLUMNS)
