@@ -112,7 +112,11 @@ def impute_time_from_median(tx: DataFrame) -> DataFrame:
     have = tx.filter(F.col("txn_timestamp").isNotNull()).withColumn("imputed", F.lit(False))
     gaps = tx.filter(F.col("txn_timestamp").isNull())
     filled_us = F.floor(F.coalesce(F.col("_cust_med"), F.col("_all_med")))
-    filled = (gaps.join(per_customer, "customer_id", "left")
+    keyed = (gaps.filter(F.col("customer_id").isNotNull())
+             .join(per_customer, "customer_id", "left"))
+    unkeyed = (gaps.filter(F.col("customer_id").isNull())
+               .withColumn("_cust_med", F.lit(None).cast("double")))
+    filled = (keyed.unionByName(unkeyed)
               .join(F.broadcast(overall.select("_all_med")), how="left")
               .withColumn("txn_timestamp", from_epoch_micros(filled_us.cast("bigint")))
               .withColumn("imputed", F.col("txn_timestamp").isNotNull())

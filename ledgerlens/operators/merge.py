@@ -52,7 +52,12 @@ def upsert(posted: DataFrame, good: DataFrame, loaded_at: dt.datetime) -> DataFr
     The only shuffle is an anti join of posted rows against the winners' ids.
     """
     winners = latest_per_id(good)
-    kept = posted.join(winners.select("transaction_id"), "transaction_id", "left_anti")
+    # Rows without an id can never match; keeping them out of the anti join
+    # stops them all hashing to one shuffle partition.
+    no_id = posted.filter(F.col("transaction_id").isNull())
+    kept = (posted.filter(F.col("transaction_id").isNotNull())
+            .join(winners.select("transaction_id"), "transaction_id", "left_anti")
+            .unionByName(no_id))
     merged = winners.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BANK_TXNS.fields
           if f.name != "loaded_at"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.session import work_path
@@ -21,7 +22,8 @@ def training_set(tx: DataFrame, labels: DataFrame) -> DataFrame:
     adaptive execution broadcasts them instead when their measured size is small.
     """
     return (feat.training_features(tx)
-            .join(labels.select("customer_id", "defaulted_within_90d"), "customer_id", "left")
+            .join(labels.filter(F.col("customer_id").isNotNull())
+                  .select("customer_id", "defaulted_within_90d"), "customer_id", "left")
             .select(*TRAINING_COLUMNS))
 
 
