@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import scoring as SC
 from ledgerlens.operators.scoring import LogisticModel
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import MODEL_INPUTS
 from ledgerlens.sources.sinks import write_and_reload
@@ -20,18 +21,27 @@ def model_input_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.model_input_features(tables.read_bank_txns(spark, data_dir))
 
 
+def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated requests stored once in the checkpoint folder.
+
+    Later steps filter and join on ``valid``; reading a stored table keeps the
+    optimizer from copying the whole validation into those steps.
+    """
+    checkpoint_root(spark)
+    return SC.validate_payloads(tables.read_score_requests(spark, data_dir)).checkpoint(
+        eager=True)
+
+
 def payload_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = SC.validate_payloads(tables.read_score_requests(spark, data_dir))
     built = SC.model_input_features(tables.read_bank_txns(spark, data_dir))
-    return SC.payload_feature_skew(validated, built)
+    return SC.payload_feature_skew(validated_requests(spark, data_dir), built)
 
 
 def score_payloads(spark: SparkSession, data_dir: str,
                    model: LogisticModel | None = None) -> DataFrame:
     """Score the valid requests with ``model``; without a model this is an error."""
     model = SC.require_model(model)
-    validated = SC.validate_payloads(tables.read_score_requests(spark, data_dir))
-    return SC.score_valid(validated, model).select(
+    return SC.score_valid(validated_requests(spark, data_dir), model).select(
         "request_id", "customer_id", "probability", "prediction")
 
 
