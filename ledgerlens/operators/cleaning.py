@@ -225,3 +225,18 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
                        .otherwise(F.col("txn_timestamp")))
            .select(*out_cols, "imputed"))
     return out.unionByName(passing.select(*out_cols, "imputed"))
+
+
+def latest_deliveries(tx: DataFrame) -> DataFrame:
+    """Collapse re-deliveries: one row per transaction_id, the latest by ``loaded_at``.
+
+    Exact copies and corrected re-sends of an id become its latest row; rows
+    without an id cannot be matched and are kept as they are. One aggregate by
+    id with ``max_by``, partially aggregated before the shuffle.
+    """
+    cols = tx.columns
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]),
+                      F.struct(F.col("loaded_at"), F.col("amount"), F.col("txn_timestamp")))
+    keyed = (tx.filter(F.col("transaction_id").isNotNull())
+             .groupBy("transaction_id").agg(latest.alias("_r")).select("_r.*"))
+    return keyed.unionByName(tx.filter(F.col("transaction_id").isNull()).select(*cols))

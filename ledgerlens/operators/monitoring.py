@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import KEYWORD_SETS, clean_text, keyword_match
-from ledgerlens.functions.timefn import month_start
+from ledgerlens.functions.timefn import epoch_micros, month_start
 from ledgerlens.operators.quantiles import exact_percentiles
 from ledgerlens.operators.service import psi_expr
 
@@ -131,3 +131,38 @@ def feature_drift_psi(baseline: DataFrame, current: DataFrame, features: list[st
     return table.groupBy("feature").agg(
         F.count(F.lit(1)).cast("int").alias("n_bins"),
         F.sum(psi_expr(F.col("base"), F.col("cur"))).alias("psi"))
+
+
+def redeliveries(tx: DataFrame) -> DataFrame:
+    """Transactions delivered more than once: deliveries, distinct amounts and the
+    correction between the first and the last delivery by ``loaded_at``."""
+    per_id = (tx.filter(F.col("transaction_id").isNotNull())
+              .groupBy("transaction_id", "amount")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("loaded_at").alias("_lo"),
+                   F.max("loaded_at").alias("_hi")))
+    return (per_id.groupBy("transaction_id")
+            .agg(F.sum("_n").alias("n_deliveries"), F.count("amount").alias("n_amounts"),
+                 F.min("_lo").alias("first_loaded_at"), F.max("_hi").alias("last_loaded_at"),
+                 F.min_by("amount", F.col("_lo")).alias("first_amount"),
+                 F.max_by("amount", F.col("_hi")).alias("last_amount"))
+            .filter(F.col("n_deliveries") > 1)
+            .select("transaction_id", F.col("n_deliveries").cast("bigint"),
+                    F.col("n_amounts").cast("bigint"), "first_loaded_at", "last_loaded_at",
+                    "first_amount", "last_amount",
+                    (F.col("last_amount") - F.col("first_amount")).alias("amount_change")))
+
+
+def landing_lag(tx: DataFrame, late_hours: float = 48.0) -> DataFrame:
+    """Per load day: rows with both times, exact median and 95th percentile of the
+    hours from transaction to load, and the share that landed later than ``late_hours``."""
+    lag = ((epoch_micros(F.col("loaded_at")) - epoch_micros(F.col("txn_timestamp")))
+           / 3.6e9).alias("lag_hours")
+    rows = (tx.filter(F.col("loaded_at").isNotNull() & F.col("txn_timestamp").isNotNull())
+            .select(F.col("loaded_at").cast("date").alias("day"), lag))
+    counts = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("lag_hours") > late_hours).cast("double")).alias("late_share"))
+    pct = exact_percentiles(rows, "lag_hours", {"median_hours": 0.5, "p95_hours": 0.95},
+                            ["day"])
+    return counts.join(pct, "day").select("day", F.col("n").cast("bigint"), "median_hours",
+                                          "p95_hours", "late_share")

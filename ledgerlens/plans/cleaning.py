@@ -84,3 +84,9 @@ SELECT 'drop_incomplete_rows' AS step, n::BIGINT AS rows_in, (n - kept)::BIGINT
 UNION ALL SELECT 'infer_type_from_sign', kept::BIGINT, 0::BIGINT, typed::BIGINT, kept::BIGINT FROM a
 UNION ALL SELECT 'impute_descriptions', kept::BIGINT, 0::BIGINT, described::BIGINT, kept::BIGINT FROM a
 """
+
+
+def latest_posted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted transactions with re-deliveries collapsed to the latest row per id."""
+    return CL.latest_deliveries(tables.read_bank_txns(spark, data_dir)).select(
+        *BANK_TXNS.fieldNames())

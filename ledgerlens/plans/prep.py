@@ -204,3 +204,32 @@ SELECT DISTINCT customer_id,
   days_since_last_credit < 30 AS has_recent_salary
 FROM t
 """
+
+
+def posted_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MON.redeliveries(tables.read_bank_txns(spark, data_dir))
+
+
+def landing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MON.landing_lag(tables.read_bank_txns(spark, data_dir))
+
+
+POSTED_REDELIVERIES_SQL = r"""
+WITH a AS (
+  SELECT transaction_id, amount, count(*) AS n, min(loaded_at) AS lo, max(loaded_at) AS hi
+  FROM bank_txns WHERE transaction_id IS NOT NULL GROUP BY 1, 2)
+SELECT transaction_id, sum(n)::BIGINT AS n_deliveries, count(amount)::BIGINT AS n_amounts,
+  min(lo) AS first_loaded_at, max(hi) AS last_loaded_at,
+  arg_min_null(amount, lo) AS first_amount, arg_max_null(amount, hi) AS last_amount,
+  arg_max_null(amount, hi) - arg_min_null(amount, lo) AS amount_change
+FROM a GROUP BY transaction_id HAVING sum(n) > 1
+"""
+
+LANDING_LAG_PROFILE_SQL = r"""
+WITH r AS (
+  SELECT loaded_at::DATE AS day, (epoch_us(loaded_at) - epoch_us(txn_timestamp)) / 3.6e9 AS lag_hours
+  FROM bank_txns WHERE loaded_at IS NOT NULL AND txn_timestamp IS NOT NULL)
+SELECT day, count(*)::BIGINT AS n, quantile_cont(lag_hours, 0.5) AS median_hours,
+  quantile_cont(lag_hours, 0.95) AS p95_hours, avg((lag_hours > 48)::INT::DOUBLE) AS late_share
+FROM r GROUP BY day
+"""
