@@ -15,7 +15,8 @@ from ledgerlens.operators import scoring as SC
 from ledgerlens.operators.scoring import LogisticModel
 from ledgerlens.sources.schemas import (BANK_TXNS, FEATURE_COLUMNS, PARSED_LANDING,
                                         REQUEST_LOG, SCORE_REQUESTS, TXN_LANDING)
-from ledgerlens.streaming.common import file_stream, read_batches, run_batches, write_batch
+from ledgerlens.streaming.common import (batch_path, file_stream, read_batches, run_batches,
+                                         write_batch)
 
 QUARANTINE = T.StructType([T.StructField("file_name", T.StringType()),
                            T.StructField("line_no", T.LongType()),
@@ -182,11 +183,20 @@ def _bounds_upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
 
 
 def _previous_credits(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The surviving credits written by the latest batch before ``batch_id``."""
-    every = read_batches(spark, f"{root}/credits", _with_batch(CREDITS))
-    earlier = every.filter(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id").alias("batch_id"))
-    return earlier.join(F.broadcast(last), "batch_id").select(*CREDITS.fieldNames())
+    """The surviving credits written by the latest batch before ``batch_id``.
+
+    Batch ids run consecutively, so that is normally batch ``batch_id - 1``,
+    read directly; only if its folder is missing are all earlier batches scanned.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], CREDITS)
+    try:
+        return spark.read.schema(CREDITS).parquet(batch_path(f"{root}/credits", batch_id - 1))
+    except AnalysisException:
+        every = read_batches(spark, f"{root}/credits", _with_batch(CREDITS))
+        earlier = every.filter(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id").alias("batch_id"))
+        return earlier.join(F.broadcast(last), "batch_id").select(*CREDITS.fieldNames())
 
 
 def features_from_state(spark: SparkSession, root: str, recent_days: int = 30) -> DataFrame:

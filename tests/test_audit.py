@@ -9,7 +9,7 @@ import pytest
 from ledgerlens.operators import quality as Q
 from ledgerlens.plans import audit
 from ledgerlens.sources.schemas import TXN_LANDING
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 CLEAN = ("T1", "CUST_1", "2025-03-01T10:00:00", "-12.50", "debit", "COFFEE")
 
@@ -107,3 +107,24 @@ def test_audit_matches_sql(spark, data_root, folder):
 def test_checks_match_sql(spark, data_root, name, sql):
     d = str(data_root / "odd")
     assert_same(getattr(audit, name)(spark, d), d, sql)
+
+
+def test_schema_violations(spark):
+    rows = [("f", 2, "T1", "C1", "2025-01-01T00:00:00", "abc", "debit", "x"),
+            ("f", 3, None, "NA", "bad", "1.00", "credit", "y")]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, transaction_id string, "
+                               "customer_id string, txn_timestamp string, amount string, "
+                               "txn_type string, channel string")
+    got = {(r.column_name, r.issue): r.n for r in Q.schema_violations(df).collect()}
+    assert got == {("description", "missing_column"): 1, ("channel", "extra_column"): 1,
+                   ("amount", "wrong_type"): 1, ("txn_timestamp", "wrong_type"): 1,
+                   ("transaction_id", "null_required"): 1, ("customer_id", "null_required"): 1}
+
+
+def test_read_credit_labels(spark, data_root):
+    d = str(data_root / "odd")
+    got = audit.read_credit_labels(spark, d).toPandas()
+    raw = duck(d, "SELECT * FROM credit_labels")
+    assert len(got) == len(raw)
+    valid = got.customer_id.notna() & got.defaulted_within_90d.isin([0, 1])
+    assert (got.is_valid == valid).all()
