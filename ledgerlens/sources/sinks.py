@@ -9,14 +9,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``; by default replace what is there.
 
-    CSV output gets a header row and leaves missing values empty. Parquet is
+    CSV output gets a header row, leaves missing values empty and keeps
+    surrounding whitespace of text (Spark trims it by default). Parquet is
     the format to use at scale: columnar, typed and splittable.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("emptyValue", "").csv(path)
+        (writer.option("header", True).option("emptyValue", "").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
     else:
         writer.format(fmt).save(path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions import parsing as P
 from ledgerlens.sources import schemas as S
 
 
@@ -62,8 +63,38 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     cast turns it into a null.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return as_text(raw, columns)
+
+
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Transactions from a headered, quoted CSV: columns picked by header name,
+    missing markers as null, the time parsed strictly (``yyyy-MM-ddTHH:mm:ss``,
+    or with a space), the amount as decimal(18,2). Bad values become null."""
+    text = read_csv_text(spark, path, S.TXN_TEXT_COLUMNS)
+
+    def clean(c: str):
+        return P.null_if_missing(F.col(c))
+
+    iso = F.regexp_replace(clean("txn_timestamp"), "^([0-9-]{10}) ", "$1T")
+    return text.select(
+        clean("transaction_id").alias("transaction_id"),
+        clean("customer_id").alias("customer_id"),
+        P.parse_timestamp(iso).alias("txn_timestamp"),
+        P.parse_amount(clean("amount")).alias("amount"),
+        clean("txn_type").alias("txn_type"),
+        clean("description").alias("description"))
+
+
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labels from a headered CSV, picked by header name; a label that is not a
+    whole number becomes null."""
+    text = read_csv_text(spark, path, S.CREDIT_LABELS.fieldNames())
+    label = F.trim(F.col("defaulted_within_90d"))
+    return text.select(
+        F.col("customer_id"),
+        F.when(label.rlike(r"^[+-]?[0-9]+$"), label.try_cast("int")).alias("defaulted_within_90d"))

@@ -78,3 +78,11 @@ def assert_same(spark_df, data_dir: str, sql: str, tol: float = 1e-9) -> int:
     for rg, re_ in zip(g, e):
         assert all(same_value(x, y, tol) for x, y in zip(rg, re_)), (rg, re_)
     return len(g)
+
+
+def same_rows(a, b, tol: float = 1e-9) -> None:
+    """Two Spark DataFrames hold the same rows, in any order."""
+    ra, rb = rows_of(a.toPandas()), rows_of(b.toPandas())
+    assert len(ra) == len(rb), (len(ra), len(rb))
+    for x, y in zip(ra, rb):
+        assert all(same_value(p, q, tol) for p, q in zip(x, y)), (x, y)

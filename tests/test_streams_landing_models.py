@@ -20,7 +20,7 @@ from ledgerlens.plans import landing, modeling
 from ledgerlens.plans.features import training_rows
 from ledgerlens.sources import tables
 from ledgerlens.streaming import jobs
-from tests.oracle import rows_of, same_value
+from tests.oracle import same_rows
 
 TEST_MODEL = SC.LogisticModel(intercept=0.1, weights=(0.01, 0.0001, -0.0002, 0.001,
                                                        0.4, 0.2, -0.1, -0.5, 0.3))
@@ -48,13 +48,6 @@ def stage(files: list[str], folder: str, upto: int) -> None:
             os.link(f, target)
 
 
-def same_rows(a, b, tol=1e-9):
-    ra, rb = rows_of(a.toPandas()), rows_of(b.toPandas())
-    assert len(ra) == len(rb)
-    for x, y in zip(ra, rb):
-        assert all(same_value(p, q, tol) for p, q in zip(x, y)), (x, y)
-
-
 @pytest.fixture(scope="module")
 def odd(data_root):
     return str(data_root / "odd")
