@@ -3,7 +3,8 @@
 Rows are split by customer with a seeded hash, so every row of a customer
 falls on the same side and the split does not depend on partitioning.
 Imputation and scaling are stages of the fitted pipeline, so they are fitted
-on training rows only and travel with the saved model.
+on training rows only and travel with the saved model. A saved model version
+is never replaced: saving a version that exists fails.
 """
 
 from __future__ import annotations
@@ -97,12 +98,12 @@ def train(training: DataFrame, model_path: str, version: str, seed: int = 42,
     model = feature_pipeline(features, classifier or default_classifier(seed)).fit(train_rows)
     scored = model.transform(test_rows)
     test_auc = auc(scored)
-    model.write().overwrite().save(f"{model_path}/{version}/model")
+    model.write().save(f"{model_path}/{version}/model")
     spark = training.sparkSession
     meta = {"version": version, "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "features": features, "seed": seed, "test_share": test_share,
             "test_auc": test_auc, "test_rows": scored.count()}
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite") \
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write \
         .text(f"{model_path}/{version}/metadata")
     return scored.select("customer_id", F.col(LABEL).cast("int").alias(LABEL),
                          positive_probability(scored).alias("probability"))
@@ -154,14 +155,14 @@ def tune(training: DataFrame, model_path: str, version: str,
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=ev,
                         numFolds=folds, foldCol="fold", seed=seed)
     fitted = cv.fit(rows)
-    fitted.bestModel.write().overwrite().save(f"{model_path}/{version}/model")
+    fitted.bestModel.write().save(f"{model_path}/{version}/model")
     scores = list(fitted.avgMetrics)
     best = max(range(len(scores)), key=lambda i: scores[i])
     spark = training.sparkSession
     meta = {"version": version, "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "features": features, "cv_auc": scores[best],
             "chosen": candidate_text(candidates[best])}
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite") \
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write \
         .text(f"{model_path}/{version}/metadata")
     return spark.createDataFrame(
         [(candidate_text(c), float(s), i == best) for i, (c, s) in enumerate(zip(candidates, scores))],

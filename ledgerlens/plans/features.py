@@ -29,11 +29,15 @@ def training_set(tx: DataFrame, labels: DataFrame) -> DataFrame:
 
 def build_training_set_to(spark: SparkSession, data_dir: str, output_path: str,
                           fmt: str = "parquet") -> DataFrame:
-    """Build the training set from ``data_dir`` and write it to ``output_path``,
-    replacing any previous one. Returns the table as written."""
+    """Build the training set from ``data_dir`` and write it to ``output_path``.
+
+    The job's purpose is to refresh the training set, so it replaces the
+    previous training set at ``output_path``. Returns the table as written.
+    """
     df = training_set(tables.read_bank_txns(spark, data_dir),
                       tables.read_credit_labels(spark, data_dir))
-    return write_and_reload(spark, df, output_path, columns=TRAINING_COLUMNS, fmt=fmt)
+    return write_and_reload(spark, df, output_path, columns=TRAINING_COLUMNS, fmt=fmt,
+                            mode="overwrite")
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``; by default replace what is there.
+    """Write ``df`` to ``path``. By default an existing table there is an error;
+    a caller that means to replace its own earlier output passes
+    ``mode="overwrite"``.
 
     CSV output gets a header row, leaves missing values empty and keeps
     surrounding whitespace of text (Spark trims it by default). Parquet is
