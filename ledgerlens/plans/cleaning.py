@@ -90,3 +90,31 @@ def latest_posted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted transactions with re-deliveries collapsed to the latest row per id."""
     return CL.latest_deliveries(tables.read_bank_txns(spark, data_dir)).select(
         *BANK_TXNS.fieldNames())
+
+DROP_INCOMPLETE_ROWS_SQL = """
+SELECT * FROM bank_txns
+WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL
+"""
+
+INFER_TYPE_FROM_SIGN_SQL = """
+SELECT transaction_id, amount,
+  coalesce(txn_type, CASE WHEN amount > 0 THEN 'credit' WHEN amount < 0 THEN 'debit' END) AS txn_type,
+  txn_type IS NULL AND coalesce(amount <> 0, false) AS imputed
+FROM bank_txns
+"""
+
+IMPUTE_DESCRIPTIONS_SQL = """
+SELECT transaction_id, txn_type,
+  coalesce(description, CASE lower(trim(txn_type)) WHEN 'credit' THEN 'CREDIT TRANSACTION'
+                             WHEN 'debit' THEN 'DEBIT TRANSACTION' ELSE 'UNKNOWN TRANSACTION' END) AS description,
+  description IS NULL AS was_missing
+FROM bank_txns
+"""
+
+LATEST_POSTED_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, txn_timestamp, amount, txn_type, description, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at DESC, amount DESC NULLS LAST,
+                               txn_timestamp DESC NULLS LAST) AS rk
+  FROM bank_txns WHERE transaction_id IS NOT NULL) WHERE rk = 1
+UNION ALL SELECT * FROM bank_txns WHERE transaction_id IS NULL
+"""

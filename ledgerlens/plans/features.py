@@ -153,3 +153,100 @@ SELECT g.customer_id, txn_count, total_debit, total_credit, avg_amount, debit_to
   flag_risky_spend, flag_rent_mortgage, flag_subscription, l.defaulted_within_90d
 FROM g LEFT JOIN credit_labels l ON g.customer_id = l.customer_id
 """
+
+
+# Reference SQL (DuckDB) for every per-customer intermediate, shared by the
+# per-feature queries below.
+_CLEAN_SQL = "trim(regexp_replace(lower(coalesce(description, '')), '[^a-z]+', ' ', 'g'))"
+_SETS_SQL = {
+    "salary": "(^| )(payroll|salary|dividend|dwp|payout|bonus)( |$)",
+    "risky": "(^| )(bet|casino|crypto|gambling)( |$)",
+    "housing": "(^| )(rent|mortgage|housing|council)( |$)",
+    "subscription": "(^| )(netflix|amazon prime|hulu)( |$)",
+}
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH b AS (SELECT min(txn_timestamp) AS first_ts, max(txn_timestamp) AS ref_ts FROM bank_txns),
+r AS (SELECT t.*, {_CLEAN_SQL} AS c FROM bank_txns t WHERE customer_id IS NOT NULL),
+m AS (
+  SELECT customer_id, date_trunc('month', txn_timestamp) AS month,
+         max(CASE WHEN amount > 0 THEN txn_timestamp END) AS lc,
+         bool_or(amount > 0 AND regexp_matches(c, '{_SETS_SQL["salary"]}')) AS sal
+  FROM r GROUP BY 1, 2),
+s AS (
+  SELECT customer_id,
+         count(*) FILTER (WHERE month IS NOT NULL AND lc IS NOT NULL) AS credit_months,
+         count(*) FILTER (WHERE month IS NOT NULL AND lc IS NOT NULL AND sal) AS salary_months
+  FROM m GROUP BY 1),
+a AS (
+  SELECT customer_id, count(transaction_id) AS txn_count,
+    coalesce(sum(CASE WHEN amount < 0 THEN amount END), 0)::DOUBLE AS total_debit,
+    coalesce(sum(CASE WHEN amount > 0 THEN amount END), 0)::DOUBLE AS total_credit,
+    CASE WHEN count(amount) > 0 THEN sum(amount)::DOUBLE / count(amount) END AS avg_amount,
+    min(txn_timestamp) AS min_ts, max(txn_timestamp) AS max_ts,
+    max(CASE WHEN amount > 0 THEN txn_timestamp END) AS last_credit_ts,
+    coalesce(sum(CASE WHEN amount > 0 AND txn_timestamp >= (SELECT ref_ts FROM b) - INTERVAL 30 DAY
+                      THEN amount END), 0)::DOUBLE AS credit_last_30d,
+    max(CASE WHEN transaction_id IS NOT NULL AND regexp_matches(c, '{_SETS_SQL["risky"]}') THEN 1 ELSE 0 END)::INT AS flag_risky_spend,
+    max(CASE WHEN transaction_id IS NOT NULL AND regexp_matches(c, '{_SETS_SQL["housing"]}') THEN 1 ELSE 0 END)::INT AS flag_rent_mortgage,
+    max(CASE WHEN transaction_id IS NOT NULL AND regexp_matches(c, '{_SETS_SQL["subscription"]}') THEN 1 ELSE 0 END)::INT AS flag_subscription
+  FROM r GROUP BY 1),
+f AS (
+  SELECT a.*, s.credit_months::BIGINT AS credit_months, s.salary_months::BIGINT AS salary_months,
+    CASE WHEN total_credit > 0 THEN abs(total_debit) / total_credit END AS debit_to_credit_ratio,
+    coalesce(date_sub('day', last_credit_ts, (SELECT ref_ts FROM b)),
+             date_sub('day', (SELECT first_ts FROM b), (SELECT ref_ts FROM b)) + 1) AS days_since_last_credit,
+    CASE WHEN min_ts IS NOT NULL THEN date_sub('day', min_ts, max_ts) + 1 END AS days_active
+  FROM a JOIN s USING (customer_id)),
+g AS (
+  SELECT f.*, CASE WHEN days_active IS NOT NULL THEN greatest(1.0, days_active / 30.0) END AS months_active
+  FROM f),
+h AS (
+  SELECT g.*, total_credit / months_active AS avg_monthly_credit,
+    CASE WHEN credit_months > 0 THEN salary_months::DOUBLE / credit_months END AS salary_ratio
+  FROM g)
+SELECT h.*, CASE WHEN avg_monthly_credit > 0 THEN credit_last_30d / avg_monthly_credit END AS income_stability_ratio,
+  CASE WHEN salary_ratio >= 0.9 THEN 1 ELSE 0 END AS flag_consistent_salary
+FROM h
+"""
+
+
+def _from_features(columns: str) -> str:
+    return f"SELECT {columns} FROM ({CUSTOMER_FEATURES_SQL})"
+
+
+CUSTOMER_BASE_AGGREGATES_SQL = _from_features(
+    "customer_id, txn_count, total_debit, total_credit, avg_amount, debit_to_credit_ratio")
+CREDIT_RECENCY_SQL = _from_features("customer_id, last_credit_ts, days_since_last_credit")
+RECENT_CREDIT_30D_SQL = _from_features("customer_id, credit_last_30d")
+INCOME_STABILITY_SQL = _from_features(
+    "customer_id, days_active, months_active, avg_monthly_credit, income_stability_ratio")
+SALARY_CONSISTENCY_SQL = _from_features(
+    "customer_id, credit_months, salary_months, salary_ratio, flag_consistent_salary")
+SPENDING_FLAGS_SQL = _from_features(
+    "customer_id, flag_risky_spend, flag_rent_mortgage, flag_subscription")
+
+MONTHLY_SALARY_MONTHS_SQL = f"""
+SELECT customer_id, date_trunc('month', txn_timestamp)::DATE AS month, count(*)::BIGINT AS n_credits,
+  max(CASE WHEN regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["salary"]}') THEN 1 ELSE 0 END)::INT AS has_salary
+FROM bank_txns WHERE customer_id IS NOT NULL AND amount > 0 AND txn_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DATASET_TIME_BOUNDS_SQL = """
+SELECT min(txn_timestamp) AS first_ts, max(txn_timestamp) AS ref_ts, count(txn_timestamp)::BIGINT AS n_dated
+FROM bank_txns
+"""
+
+CLEAN_DESCRIPTIONS_SQL = f"""
+SELECT transaction_id, customer_id, description, {_CLEAN_SQL} AS clean_desc FROM bank_txns
+"""
+
+TAG_KEYWORD_SETS_SQL = f"""
+SELECT transaction_id, customer_id, amount,
+  coalesce(amount > 0, false) AND regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["salary"]}') AS is_salary,
+  regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["risky"]}') AS is_risky,
+  regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["housing"]}') AS is_housing,
+  regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["subscription"]}') AS is_subscription
+FROM bank_txns
+"""

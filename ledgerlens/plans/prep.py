@@ -233,3 +233,16 @@ SELECT day, count(*)::BIGINT AS n, quantile_cont(lag_hours, 0.5) AS median_hours
   quantile_cont(lag_hours, 0.95) AS p95_hours, avg((lag_hours > 48)::INT::DOUBLE) AS late_share
 FROM r GROUP BY day
 """
+
+MONTHLY_TRANSACTION_COUNTS_SQL = r"""
+WITH f AS (
+  SELECT customer_id, count(transaction_id) AS txn_count,
+    CASE WHEN min(txn_timestamp) IS NOT NULL
+         THEN greatest(1.0, (date_sub('day', min(txn_timestamp), max(txn_timestamp)) + 1) / 30.0) END AS months_active
+  FROM bank_txns WHERE customer_id IS NOT NULL GROUP BY 1),
+m AS (
+  SELECT customer_id, date_trunc('month', txn_timestamp)::DATE AS month, count(transaction_id)::BIGINT AS n_txns
+  FROM bank_txns WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT m.customer_id, month, n_txns, txn_count / months_active AS txns_per_month
+FROM m LEFT JOIN f USING (customer_id)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -39,8 +40,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else
-                                           f"{float(v):+.6e}") for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, bool):
+            return (1, float(v), "")
+        if isinstance(v, (int, float, Decimal)):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v)[:26])
+    return tuple(one(v) for v in row)
 
 
 def rows_of(df: pd.DataFrame) -> list[tuple]:
