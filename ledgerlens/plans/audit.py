@@ -211,3 +211,54 @@ SELECT 'transactions', 'txn_type', t, CAST(count(*) AS BIGINT) FROM (
   SELECT CASE WHEN txn_type IN {m} THEN NULL ELSE txn_type END AS t FROM txn_landing)
 WHERE t IS NULL OR t NOT IN ('credit', 'debit') GROUP BY 3
 """.format(m=MISSING_MARKERS_SQL)
+
+_NULL_COUNT_PARTS = "\nUNION ALL ".join(
+    f"SELECT 'transactions' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN {MISSING_MARKERS_SQL}) AS n FROM txn_landing"
+    for c in ("transaction_id", "customer_id", "txn_timestamp", "amount", "txn_type", "description"))
+
+NULL_COUNTS_SQL = f"""
+WITH c AS ({_NULL_COUNT_PARTS}
+UNION ALL SELECT 'labels', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM credit_labels
+UNION ALL SELECT 'labels', 'defaulted_within_90d', count(*) FILTER (WHERE defaulted_within_90d IS NULL) FROM credit_labels)
+SELECT table_name, column_name, n::BIGINT AS n FROM c WHERE n > 0
+"""
+
+DUPLICATE_ROWS_SQL = """
+WITH c AS (
+  SELECT 'transactions' AS table_name, coalesce(sum(k - 1), 0) AS n FROM (
+    SELECT count(*) AS k FROM txn_landing
+    GROUP BY transaction_id, customer_id, txn_timestamp, amount, txn_type, description)
+  UNION ALL
+  SELECT 'labels', coalesce(sum(k - 1), 0) FROM (
+    SELECT count(*) AS k FROM credit_labels GROUP BY customer_id, defaulted_within_90d))
+SELECT table_name, n::BIGINT AS n FROM c WHERE n > 0
+"""
+
+INVALID_TIMESTAMPS_SQL = r"""
+SELECT file_name, line_no, txn_timestamp FROM txn_landing
+WHERE txn_timestamp IS NOT NULL AND txn_timestamp NOT IN {m}
+  AND (NOT regexp_full_match(txn_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       OR try_strptime(txn_timestamp, '%Y-%m-%dT%H:%M:%S') IS NULL)
+""".format(m=MISSING_MARKERS_SQL)
+
+NON_NUMERIC_AMOUNTS_SQL = r"""
+SELECT file_name, line_no, amount FROM txn_landing
+WHERE amount IS NOT NULL AND amount NOT IN {m}
+  AND NOT regexp_full_match(trim(amount, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+""".format(m=MISSING_MARKERS_SQL)
+
+EXTREME_AMOUNTS_SQL = f"""
+SELECT file_name, line_no, amount FROM ({PARSE_LANDED_SQL}) WHERE abs(amount) > 1000000
+"""
+
+ZERO_AMOUNTS_SQL = f"""
+SELECT p.file_name, p.line_no, l.amount AS amount_text
+FROM ({PARSE_LANDED_SQL}) p JOIN txn_landing l USING (file_name, line_no) WHERE p.amount = 0
+"""
+
+READ_CREDIT_LABELS_SQL = """
+SELECT customer_id, defaulted_within_90d,
+  customer_id IS NOT NULL AND coalesce(defaulted_within_90d IN (0, 1), false) AS is_valid
+FROM credit_labels
+"""

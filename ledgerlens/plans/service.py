@@ -89,3 +89,43 @@ SELECT time_bucket(INTERVAL 1 HOUR, started_at) AS window_start, count(*)::BIGIN
   count(*) FILTER (WHERE status IS NULL OR status BETWEEN 400 AND 599) / count(*)::DOUBLE > 0.01 AS alert_errors
 FROM request_log GROUP BY 1
 """
+
+_LOG_TOTALS_SQL = f"""
+WITH c AS ({CLASSIFIED_LOG_SQL}),
+t AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE reason IS NULL) AS successful,
+    coalesce((max(epoch_us(started_at) + coalesce(latency_ms, 0) * 1000)
+              - min(epoch_us(started_at))) / 1e6, 0) AS duration_s
+  FROM c),
+l AS (
+  SELECT count(*) AS n, avg(latency_ms) AS mean_ms, min(latency_ms) AS min_ms, max(latency_ms) AS max_ms,
+    quantile_cont(latency_ms, 0.5) AS median_ms, stddev_samp(latency_ms) AS std_ms
+  FROM c WHERE reason IS NULL AND latency_ms IS NOT NULL)
+"""
+
+THROUGHPUT_STATS_SQL = _LOG_TOTALS_SQL + """
+SELECT total::BIGINT AS total, successful::BIGINT AS successful, (total - successful)::BIGINT AS failed,
+  CASE WHEN total > 0 THEN 100.0 * successful / total ELSE 0.0 END AS success_pct,
+  duration_s::DOUBLE AS duration_s,
+  CASE WHEN duration_s > 0 THEN total / duration_s ELSE 0.0 END AS requests_per_s,
+  CASE WHEN duration_s > 0 THEN successful / duration_s ELSE 0.0 END AS successful_per_s
+FROM t
+"""
+
+LATENCY_STATS_SQL = _LOG_TOTALS_SQL + """
+SELECT n::BIGINT AS n, coalesce(mean_ms, 0.0) AS mean_ms, coalesce(min_ms, 0.0) AS min_ms,
+  coalesce(max_ms, 0.0) AS max_ms, coalesce(median_ms, 0.0) AS median_ms,
+  CASE WHEN n >= 2 THEN std_ms END AS std_ms
+FROM l
+"""
+
+LOAD_TEST_REPORT_SQL = _LOG_TOTALS_SQL + """
+SELECT total::BIGINT AS total, successful::BIGINT AS successful, (total - successful)::BIGINT AS failed,
+  CASE WHEN total > 0 THEN 100.0 * successful / total ELSE 0.0 END AS success_pct,
+  duration_s::DOUBLE AS duration_s,
+  CASE WHEN duration_s > 0 THEN total / duration_s ELSE 0.0 END AS requests_per_s,
+  CASE WHEN duration_s > 0 THEN successful / duration_s ELSE 0.0 END AS successful_per_s,
+  coalesce(mean_ms, 0.0) AS mean_ms, coalesce(min_ms, 0.0) AS min_ms, coalesce(max_ms, 0.0) AS max_ms,
+  coalesce(median_ms, 0.0) AS median_ms, CASE WHEN n >= 2 THEN std_ms END AS std_ms
+FROM t, l
+"""
