@@ -127,7 +127,8 @@ def _exists(spark: SparkSession, root: str) -> bool:
 
 
 def incremental_features(spark: SparkSession, source: str, root: str, recent_days: int = 30,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 20) -> DataFrame:
     """Per-customer training features kept current as transaction files arrive.
 
     State, all written per batch id so retries replace rather than add:
@@ -139,6 +140,10 @@ def incremental_features(spark: SparkSession, source: str, root: str, recent_day
       ``recent_days`` are dropped for good; each batch writes the surviving
       set, built from the previous batch's set and its own credits.
 
+    Every ``compact_every`` batches the partials so far are merged into one
+    compacted set (``compacted/batch_id=N``), so reads touch one compacted set
+    plus the batches after it, however long the stream has run.
+
     The features are derived on read from the merged partials, the global
     bounds and the surviving credits, and equal the batch features over all
     rows read, however the rows were split into batches.
@@ -159,11 +164,17 @@ def incremental_features(spark: SparkSession, source: str, root: str, recent_day
                      .filter(F.col("txn_timestamp") >= minus_days(F.col("ref_ts"), recent_days))
                      .select("customer_id", "txn_timestamp", "amount"))
         write_batch(survivors, f"{root}/credits", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            merged = feat.merge_month_partials(
+                _partials_upto(spark, root, batch_id, compact_every), ["customer_id"])
+            write_batch(merged, f"{root}/compacted", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], "done bigint"), f"{root}/progress",
+                    batch_id)
         batch.unpersist()
 
     stream = file_stream(spark, BANK_TXNS, source, max_files_per_trigger)
     run_batches(stream, handle, f"{root}/_checkpoint")
-    return features_from_state(spark, root, recent_days)
+    return features_from_state(spark, root, recent_days, compact_every)
 
 
 BOUNDS = T.StructType([T.StructField("first_ts", T.TimestampNTZType()),
@@ -199,10 +210,30 @@ def _previous_credits(spark: SparkSession, root: str, batch_id: int) -> DataFram
         return earlier.join(F.broadcast(last), "batch_id").select(*CREDITS.fieldNames())
 
 
-def features_from_state(spark: SparkSession, root: str, recent_days: int = 30) -> DataFrame:
+def _last_compaction(upto: int, compact_every: int) -> int:
+    """The id of the latest batch at or before ``upto`` that wrote a compaction (-1 if none)."""
+    return (upto + 1) // compact_every * compact_every - 1
+
+
+def _partials_upto(spark: SparkSession, root: str, upto: int, compact_every: int) -> DataFrame:
+    """All month partials through batch ``upto``: the latest compaction before it
+    plus the batch partials after that compaction."""
+    last = _last_compaction(upto - 1, compact_every) if (upto + 1) % compact_every == 0 \
+        else _last_compaction(upto, compact_every)
+    batches = spark.read.parquet(f"{root}/partials")
+    recent = batches.filter((F.col("batch_id") > last) & (F.col("batch_id") <= upto))
+    recent = recent.drop("batch_id")
+    if last < 0:
+        return recent
+    compacted = spark.read.parquet(batch_path(f"{root}/compacted", last)).select(*recent.columns)
+    return compacted.unionByName(recent)
+
+
+def features_from_state(spark: SparkSession, root: str, recent_days: int = 30,
+                        compact_every: int = 20) -> DataFrame:
     """The eleven features from the state the stream has committed."""
-    partial_schema = spark.read.parquet(f"{root}/partials").schema
-    partials = spark.read.schema(partial_schema).parquet(f"{root}/partials").drop("batch_id")
+    done = spark.read.parquet(f"{root}/progress").agg(F.max("done").alias("d")).first().d
+    partials = _partials_upto(spark, root, int(done), compact_every)
     bounds = read_batches(spark, f"{root}/bounds", _with_batch(BOUNDS)).agg(
         F.min("first_ts").alias("first_ts"), F.max("ref_ts").alias("ref_ts"))
     credits = read_batches(spark, f"{root}/credits", _with_batch(CREDITS))

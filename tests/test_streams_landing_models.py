@@ -87,15 +87,21 @@ def test_request_stream_matches_batch(spark, odd, tmp_path):
         jobs.score_requests(spark, src, str(tmp_path / "x"), None)
 
 
-def test_incremental_features_equal_batch(spark, odd, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_incremental_features_equal_batch(spark, odd, tmp_path, compact_every):
     tx = tables.read_bank_txns(spark, odd)
     files = split_into_files(tx, str(tmp_path / "files"), 5, order="loaded_at")
     src, root = str(tmp_path / "src"), str(tmp_path / "state")
     stage(files, src, 2)
-    jobs.incremental_features(spark, src, root, max_files_per_trigger=1)
+    jobs.incremental_features(spark, src, root, max_files_per_trigger=1,
+                              compact_every=compact_every)
     stage(files, src, 5)
-    got = jobs.incremental_features(spark, src, root, max_files_per_trigger=2)
+    got = jobs.incremental_features(spark, src, root, max_files_per_trigger=1,
+                                    compact_every=compact_every)
     same_rows(got, feat.training_features(tx))
+    if compact_every == 2:
+        assert os.path.isdir(f"{root}/compacted/batch_id=1")
+        assert os.path.isdir(f"{root}/compacted/batch_id=3")
 
 
 def test_latency_windows_stream(spark, odd, tmp_path):
