@@ -145,7 +145,7 @@ SNAPSHOT_MONTHS = [dt.date(2024, 2, 1), dt.date(2024, 12, 1), dt.date(2025, 6, 1
 
 
 def snapshot_sql(as_of: dt.datetime) -> str:
-    """The training-set SQL over rows dated before ``as_of``, with ``as_of`` as the reference."""
+    """The training-set SQL over rows dated before ``as_of``, with ``as_of`` as the reference time."""
     lit = f"TIMESTAMP '{as_of.isoformat(sep=' ')}'"
     sql = TRAINING_SET_SQL.replace(
         "WITH b AS (SELECT min(txn_timestamp) AS first_ts, max(txn_timestamp) AS ref_ts FROM bank_txns),",
