@@ -106,9 +106,17 @@ def impute_time_from_median(tx: DataFrame) -> DataFrame:
     """
     micros = epoch_micros(F.col("txn_timestamp")).alias("_us")
     known = tx.filter(F.col("txn_timestamp").isNotNull()).select("customer_id", micros)
-    per_customer = (exact_percentiles(known.filter(F.col("customer_id").isNotNull()), "_us",
-                                      {"_cust_med": 0.5}, ["customer_id"]))
-    overall = exact_percentiles(known, "_us", {"_all_med": 0.5})
+    # One pass computes both medians: each known time counts once for its
+    # customer (kind 1) and once for the whole dataset (kind 0).
+    both = known.select(F.explode(F.array(
+        F.struct(F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("customer_id"),
+                 F.col("_us").alias("_us")),
+        F.struct(F.lit(1).alias("_kind"), F.col("customer_id"), F.col("_us")))).alias("_e")) \
+        .select("_e.*").filter((F.col("_kind") == 0) | F.col("customer_id").isNotNull())
+    medians = exact_percentiles(both, "_us", {"_med": 0.5}, ["_kind", "customer_id"])
+    per_customer = medians.filter(F.col("_kind") == 1).select(
+        "customer_id", F.col("_med").alias("_cust_med"))
+    overall = medians.filter(F.col("_kind") == 0).select(F.col("_med").alias("_all_med"))
     have = tx.filter(F.col("txn_timestamp").isNotNull()).withColumn("imputed", F.lit(False))
     gaps = tx.filter(F.col("txn_timestamp").isNull())
     filled_us = F.floor(F.coalesce(F.col("_cust_med"), F.col("_all_med")))
