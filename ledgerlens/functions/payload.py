@@ -125,10 +125,6 @@ def payload_checks(text: Column, parsed: Column | None = None,
     return valid, error, values
 
 
-# Reasons a logged response fails the strict rule, in the order they are checked.
-RESPONSE_REASONS = ("transport", "status", "json", "missing", "type", "value")
-
-
 def response_reason(status: Column, body: Column, parsed: Column | None = None) -> Column:
     """First failing check of a logged response, or null when it is correct.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,12 +198,3 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
                               ["month"], accuracy=accuracy, count_as="n").select(
         "month", "n", "p01", "p25", "p50", "p75", "p99")
 
-
-def wilson_bounds(rate: float, n: int, z: float = WILSON_Z) -> tuple[float, float]:
-    """The same interval for one proportion, for checks outside Spark."""
-    z2 = z * z
-    denom = 1 + z2 / n
-    centre = (rate + z2 / (2 * n)) / denom
-    half = z * math.sqrt(rate * (1 - rate) / n + z2 / (4 * n * n)) / denom
-    return centre - half, centre + half
-

@@ -140,7 +140,3 @@ def approx_percentiles(df: DataFrame, value: str, probs: dict[str, float],
         cols.append(F.col(count_as).cast("bigint"))
     return grouped.select(*cols)
 
-
-def exact_median(df: DataFrame, value: str, by: list[str] | None = None,
-                 name: str = "median") -> DataFrame:
-    return exact_percentiles(df, value, {name: 0.5}, by)

@@ -18,11 +18,6 @@ from ledgerlens.sources.schemas import (BANK_TXNS, FEATURE_COLUMNS, PARSED_LANDI
 from ledgerlens.streaming.common import (batch_path, file_stream, read_batches, run_batches,
                                          write_batch)
 
-QUARANTINE = T.StructType([T.StructField("file_name", T.StringType()),
-                           T.StructField("line_no", T.LongType()),
-                           T.StructField("reason", T.StringType())])
-
-
 def ingest_landing(spark: SparkSession, source: str, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Append good landed lines as typed rows exactly once; quarantine bad ones.
