@@ -11,7 +11,7 @@ from ledgerlens.operators import feature_prep as FP
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import monitoring as MON
 from ledgerlens.plans.features import TRAINING_SET_SQL, training_rows
-from ledgerlens.session import work_path
+from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import CONTINUOUS_FEATURES, FEATURE_COLUMNS, LABEL
 from ledgerlens.sources.sinks import write_table
@@ -93,7 +93,11 @@ def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: dt.date = DR
                       current: dt.date = DRIFT_CURRENT) -> DataFrame:
     tx = tables.read_bank_txns(spark, data_dir)
     lo, hi = min(baseline, current), max(baseline, current)
-    snaps = feat.monthly_feature_snapshots(tx, lo, hi, only=[baseline, current])
+    # Two snapshot months, one row per customer each: stored once, then read by
+    # every branch of the comparison instead of being derived again for each.
+    checkpoint_root(spark)
+    snaps = feat.monthly_feature_snapshots(tx, lo, hi, only=[baseline, current]).checkpoint(
+        eager=True)
     return MON.feature_drift_psi(snaps.filter(F.col("snapshot_month") == baseline),
                                  snaps.filter(F.col("snapshot_month") == current),
                                  FEATURE_COLUMNS)
