@@ -91,6 +91,8 @@ def latency_windows(spark: SparkSession, source: str, root: str, minutes: int =
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/windows", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], "done bigint"), f"{root}/progress",
+                    batch_id)
 
     log = file_stream(spark, REQUEST_LOG, source, max_files_per_trigger)
     failed = F.col("status").isNull() | (F.col("status") != 200)
@@ -101,24 +103,22 @@ def latency_windows(spark: SparkSession, source: str, root: str, minutes: int =
                    F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
                    F.col("q")[2].alias("p99_ms")))
     run_batches(agg, handle, f"{root}/_checkpoint", output_mode="complete")
-    return latest_batch(spark, f"{root}/windows", LATENCY_WINDOWS)
+    return latest_batch(spark, root, LATENCY_WINDOWS)
 
 
 def latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of the highest committed batch id under ``root``."""
-    every = spark.read.parquet(root) if _exists(spark, root) else None
-    if every is None:
-        return spark.createDataFrame([], schema)
-    last = every.agg(F.max("batch_id").alias("batch_id"))
-    return every.join(F.broadcast(last), "batch_id").select(*schema.fieldNames())
+    """Rows of the latest completed batch of a stream rooted at ``root``.
 
-
-def _exists(spark: SparkSession, root: str) -> bool:
+    Each batch records itself under ``progress`` after writing its output, so
+    only that one output folder is read, however many batches ran.
+    """
     try:
-        spark.read.parquet(root)
-        return True
+        done = spark.read.parquet(f"{root}/progress").agg(F.max("done").alias("d")).first().d
     except AnalysisException:
-        return False
+        done = None
+    if done is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(f"{root}/windows", int(done)))
 
 
 def incremental_features(spark: SparkSession, source: str, root: str, recent_days: int = 30,
