@@ -129,7 +129,8 @@ def incremental_features(spark: SparkSession, source: str, root: str, recent_day
     State, all written per batch id so retries replace rather than add:
 
     - ``partials``: mergeable (customer, month) partials of each batch;
-    - ``bounds``: each batch's earliest and latest time over all its rows;
+    - ``bounds``: the earliest and latest time over all rows read so far,
+      carried forward from the previous batch;
     - ``credits``: the credits that can still fall in the recent window. The
       reference time only moves forward, so credits older than it minus
       ``recent_days`` are dropped for good; each batch writes the surviving
@@ -147,14 +148,16 @@ def incremental_features(spark: SparkSession, source: str, root: str, recent_day
         batch = batch.persist()
         rows = feat.feature_rows(batch)
         write_batch(feat.month_partials(rows, ["customer_id"]), f"{root}/partials", batch_id)
-        write_batch(feat.time_bounds(batch).select("first_ts", "ref_ts"), f"{root}/bounds",
-                    batch_id)
-        bounds = _bounds_upto(spark, root, batch_id)
-        ref = bounds.agg(F.max("ref_ts").alias("ref_ts"))
+        running = (feat.time_bounds(batch).select("first_ts", "ref_ts")
+                   .unionByName(_previous(spark, f"{root}/bounds", BOUNDS, batch_id))
+                   .agg(F.min("first_ts").alias("first_ts"), F.max("ref_ts").alias("ref_ts")))
+        write_batch(running, f"{root}/bounds", batch_id)
+        ref = spark.read.schema(BOUNDS).parquet(batch_path(f"{root}/bounds", batch_id)).select(
+            "ref_ts")
         mine = batch.filter(F.col("customer_id").isNotNull() & (F.col("amount") > 0)
                             & F.col("txn_timestamp").isNotNull()).select(
             "customer_id", "txn_timestamp", "amount")
-        previous = _previous_credits(spark, root, batch_id)
+        previous = _previous(spark, f"{root}/credits", CREDITS, batch_id)
         survivors = (previous.unionByName(mine).crossJoin(F.broadcast(ref))
                      .filter(F.col("txn_timestamp") >= minus_days(F.col("ref_ts"), recent_days))
                      .select("customer_id", "txn_timestamp", "amount"))
@@ -183,26 +186,21 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _bounds_upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    every = read_batches(spark, f"{root}/bounds", _with_batch(BOUNDS))
-    return every.filter(F.col("batch_id") <= batch_id)
-
-
-def _previous_credits(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The surviving credits written by the latest batch before ``batch_id``.
+def _previous(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The running state written by the latest batch before ``batch_id``.
 
     Batch ids run consecutively, so that is normally batch ``batch_id - 1``,
     read directly; only if its folder is missing are all earlier batches scanned.
     """
     if batch_id == 0:
-        return spark.createDataFrame([], CREDITS)
+        return spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(CREDITS).parquet(batch_path(f"{root}/credits", batch_id - 1))
+        return spark.read.schema(schema).parquet(batch_path(root, batch_id - 1))
     except AnalysisException:
-        every = read_batches(spark, f"{root}/credits", _with_batch(CREDITS))
+        every = read_batches(spark, root, _with_batch(schema))
         earlier = every.filter(F.col("batch_id") < batch_id)
         last = earlier.agg(F.max("batch_id").alias("batch_id"))
-        return earlier.join(F.broadcast(last), "batch_id").select(*CREDITS.fieldNames())
+        return earlier.join(F.broadcast(last), "batch_id").select(*schema.fieldNames())
 
 
 def _last_compaction(upto: int, compact_every: int) -> int:
@@ -227,13 +225,11 @@ def _partials_upto(spark: SparkSession, root: str, upto: int, compact_every: int
 def features_from_state(spark: SparkSession, root: str, recent_days: int = 30,
                         compact_every: int = 20) -> DataFrame:
     """The eleven features from the state the stream has committed."""
-    done = spark.read.parquet(f"{root}/progress").agg(F.max("done").alias("d")).first().d
-    partials = _partials_upto(spark, root, int(done), compact_every)
-    bounds = read_batches(spark, f"{root}/bounds", _with_batch(BOUNDS)).agg(
-        F.min("first_ts").alias("first_ts"), F.max("ref_ts").alias("ref_ts"))
-    credits = read_batches(spark, f"{root}/credits", _with_batch(CREDITS))
-    last = credits.agg(F.max("batch_id").alias("batch_id"))
-    recent = (credits.join(F.broadcast(last), "batch_id").crossJoin(F.broadcast(bounds))
+    done = int(spark.read.parquet(f"{root}/progress").agg(F.max("done").alias("d")).first().d)
+    partials = _partials_upto(spark, root, done, compact_every)
+    bounds = spark.read.schema(BOUNDS).parquet(batch_path(f"{root}/bounds", done))
+    credits = spark.read.schema(CREDITS).parquet(batch_path(f"{root}/credits", done))
+    recent = (credits.crossJoin(F.broadcast(bounds))
               .filter(F.col("txn_timestamp") >= minus_days(F.col("ref_ts"), recent_days))
               .groupBy("customer_id").agg(F.sum("amount").alias("recent_credit")))
     merged = feat.merge_month_partials(partials, ["customer_id"])
