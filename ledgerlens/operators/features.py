@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import (HOUSING_KEYWORDS, RISKY_KEYWORDS, SALARY_KEYWORDS,
                                        SUBSCRIPTION_KEYWORDS, clean_text, keyword_match)
-from ledgerlens.functions.timefn import minus_days, month_start, whole_days
+from ledgerlens.functions.timefn import minus_days, month_start, ntz, whole_days
 from ledgerlens.sources.schemas import FEATURE_COLUMNS
 
 MONTH = "month"
@@ -231,7 +231,7 @@ def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: d
     """
     end = dt.datetime.combine(_add_month(last_month), dt.time())
     ts = F.col("txn_timestamp")
-    rows = feature_rows(tx).filter(ts.isNotNull() & (ts < F.lit(end)))
+    rows = feature_rows(tx).filter(ts.isNotNull() & (ts < ntz(end)))
     partials = month_partials(rows, ["customer_id"])
     first_lit, last_lit = F.lit(first_month), F.lit(last_month)
     one_month = F.expr("interval 1 month")

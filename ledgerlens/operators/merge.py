@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.timefn import ntz
 from ledgerlens.operators.quality import VALID_TYPES
 from ledgerlens.sources.schemas import BANK_TXNS
 
@@ -61,5 +62,5 @@ def upsert(posted: DataFrame, good: DataFrame, loaded_at: dt.datetime) -> DataFr
     merged = winners.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in BANK_TXNS.fields
           if f.name != "loaded_at"],
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+        ntz(loaded_at).alias("loaded_at"))
     return kept.select(*BANK_TXNS.fieldNames()).unionByName(merged)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parsing as P
+from ledgerlens.functions.timefn import ntz
 from ledgerlens.sources.schemas import TXN_TEXT_COLUMNS
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 8)
@@ -78,11 +79,11 @@ def _timestamp() -> Column:
 
 
 def future_cond(as_of: dt.datetime) -> Column:
-    return _timestamp() > F.lit(as_of + dt.timedelta(days=365))
+    return _timestamp() > ntz(as_of + dt.timedelta(days=365))
 
 
 def before_2000_cond() -> Column:
-    return _timestamp() < F.lit(EPOCH_2000)
+    return _timestamp() < ntz(EPOCH_2000)
 
 
 def invalid_timestamps(landing: DataFrame) -> DataFrame:
@@ -105,8 +106,8 @@ def zero_amounts(landing: DataFrame) -> DataFrame:
 
 def out_of_range_dates(landing: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     ts = _timestamp()
-    issue = (F.when(ts > F.lit(as_of + dt.timedelta(days=365)), "future_date")
-             .when(ts < F.lit(EPOCH_2000), "date_before_2000"))
+    issue = (F.when(ts > ntz(as_of + dt.timedelta(days=365)), "future_date")
+             .when(ts < ntz(EPOCH_2000), "date_before_2000"))
     return (landing.select("file_name", "line_no", ts.alias("txn_timestamp"), issue.alias("issue"))
             .filter(F.col("issue").isNotNull()))
 

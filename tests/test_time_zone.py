@@ -1,0 +1,27 @@
+"""Zone-less times give the same answers whatever the session time zone."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerlens.plans import audit, cleaning, features, service
+from tests.oracle import assert_same
+
+
+@pytest.fixture()
+def pacific(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("module,name,sql", [
+    (audit, "out_of_range_dates", audit.OUT_OF_RANGE_DATES_SQL),
+    (features, "training_rows", features.TRAINING_SET_SQL),
+    (cleaning, "impute_time_from_median", cleaning.MISSING_TIME_MEDIAN_SQL),
+    (service, "monitor_service_levels", service.MONITOR_SERVICE_LEVELS_SQL),
+], ids=["out_of_range_dates", "training_rows", "impute_time_from_median", "service_levels"])
+def test_results_ignore_session_zone(pacific, data_root, module, name, sql):
+    d = str(data_root / "odd")
+    assert_same(getattr(module, name)(pacific, d), d, sql)
