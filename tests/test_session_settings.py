@@ -1,4 +1,4 @@
-"""Zone-less times give the same answers whatever the session time zone."""
+"""Answers do not depend on the session time zone or on ANSI mode."""
 
 from __future__ import annotations
 
@@ -25,3 +25,21 @@ def pacific(spark):
 def test_results_ignore_session_zone(pacific, data_root, module, name, sql):
     d = str(data_root / "odd")
     assert_same(getattr(module, name)(pacific, d), d, sql)
+
+
+@pytest.fixture()
+def lenient(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield spark
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("module,name,sql", [
+    (audit, "audit_input_quality", audit.AUDIT_SQL),
+    (features, "training_rows", features.TRAINING_SET_SQL),
+    (service, "classify_responses", service.CLASSIFY_RESPONSES_SQL),
+], ids=["audit", "training_rows", "classify_responses"])
+def test_results_ignore_ansi_mode(lenient, data_root, module, name, sql):
+    d = str(data_root / "odd")
+    assert_same(getattr(module, name)(lenient, d), d, sql)
