@@ -81,10 +81,16 @@ def unmatched_frequent_words(tx: DataFrame, k: int = 50,
         matched = matched | keyword_match("_clean", words)
     words = (rows.filter(~matched & (F.col("_clean") != ""))
              .select(F.split("_clean", " ").alias("_w")))
-    exploded = words.select("_w", F.posexplode("_w").alias("_pos", "word"))
-    first_in_row = F.array_position("_w", F.col("word")) == F.col("_pos") + 1
-    counts = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"),
-                                          F.count_if(first_in_row).alias("n_rows"))
+    # One linear pass per row: every word counts an occurrence, and each
+    # distinct word of the row counts the row once.
+    tagged = F.concat(
+        F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"),
+                                             F.lit(0).alias("row"))),
+        F.transform(F.array_distinct("_w"), lambda w: F.struct(
+            w.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("row"))))
+    exploded = words.select(F.inline(tagged))
+    counts = exploded.groupBy("word").agg(F.sum("occ").alias("n_occurrences"),
+                                          F.sum("row").alias("n_rows"))
     return (counts.orderBy(F.col("n_occurrences").desc(), F.col("word").asc()).limit(k)
             .select("word", F.col("n_occurrences").cast("bigint"),
                     F.col("n_rows").cast("bigint")))
