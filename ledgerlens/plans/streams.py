@@ -34,3 +34,8 @@ def score_request_stream(spark: SparkSession, data_dir: str,
     """Score requests as a stream with ``model``; without a model this is an error."""
     return jobs.score_requests(spark, tables.table_path(data_dir, "score_requests"),
                                work_path(spark, "request_scores", fresh=True), model)
+
+
+def service_levels_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.service_levels_stream(spark, tables.table_path(data_dir, "request_log"),
+                                      work_path(spark, "service_levels", fresh=True))

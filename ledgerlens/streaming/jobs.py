@@ -238,3 +238,53 @@ def features_from_state(spark: SparkSession, root: str, recent_days: int = 30,
     return feat.derive_features(totals, F.col("ref_ts"), F.col("first_ts")).select(
         "customer_id", *FEATURE_COLUMNS)
 
+
+
+SERVICE_LEVELS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
+                               T.StructField("requests", T.LongType()),
+                               T.StructField("p50_ms", T.DoubleType()),
+                               T.StructField("p95_ms", T.DoubleType()),
+                               T.StructField("p99_ms", T.DoubleType()),
+                               T.StructField("per_s", T.DoubleType()),
+                               T.StructField("rate_4xx", T.DoubleType()),
+                               T.StructField("rate_5xx", T.DoubleType()),
+                               T.StructField("rate_failed", T.DoubleType()),
+                               T.StructField("alert_latency", T.BooleanType()),
+                               T.StructField("alert_errors", T.BooleanType())])
+
+
+def service_levels_stream(spark: SparkSession, source: str, root: str,
+                          period_seconds: int = 3600, accuracy: int = 1000,
+                          latency_alert_ms: float = 100.0, error_alert_rate: float = 0.01,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Service levels per window kept current as log files arrive.
+
+    The streaming counterpart of the batch service levels: counts and rates are
+    exact, latency percentiles come from per-window sketches in the
+    checkpointed state, and every batch writes the complete updated table.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{root}/windows", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], "done bigint"), f"{root}/progress",
+                    batch_id)
+
+    log = file_stream(spark, REQUEST_LOG, source, max_files_per_trigger)
+    status = F.col("status")
+    is4 = F.coalesce(status.between(400, 499), F.lit(False))
+    is5 = F.coalesce(status.between(500, 599), F.lit(False))
+    agg = (log.groupBy(F.window("started_at", f"{period_seconds} seconds").alias("w"))
+           .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is4).alias("n4"),
+                F.count_if(is5).alias("n5"),
+                F.count_if(status.isNull() | is4 | is5).alias("nf"),
+                F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy).alias("q")))
+    n = F.col("requests")
+    out = agg.select(
+        F.col("w.start").alias("window_start"), "requests",
+        F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
+        F.col("q")[2].alias("p99_ms"), (n / F.lit(float(period_seconds))).alias("per_s"),
+        (F.col("n4") / n).alias("rate_4xx"), (F.col("n5") / n).alias("rate_5xx"),
+        (F.col("nf") / n).alias("rate_failed"),
+        F.coalesce(F.col("q")[1] > latency_alert_ms, F.lit(False)).alias("alert_latency"),
+        ((F.col("nf") / n) > error_alert_rate).alias("alert_errors"))
+    run_batches(out, handle, f"{root}/_checkpoint", output_mode="complete")
+    return latest_batch(spark, root, SERVICE_LEVELS)

@@ -199,3 +199,21 @@ def test_tune(spark, data_root, tmp_path):
     chosen = out[out.chosen].mean_auc.iloc[0]
     assert chosen == out.mean_auc.max() and chosen >= 0.58
     assert math.isfinite(chosen)
+
+
+def test_service_levels_stream_matches_batch(spark, odd, tmp_path):
+    from ledgerlens.operators import service as SV
+    log = tables.read_request_log(spark, odd)
+    files = split_into_files(log, str(tmp_path / "files"), 3)
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    stage(files, src, 1)
+    jobs.service_levels_stream(spark, src, root, max_files_per_trigger=1)
+    stage(files, src, 3)
+    got = {r.window_start: r for r in jobs.service_levels_stream(spark, src, root).collect()}
+    exact = {r.window_start: r for r in SV.service_levels(log).collect()}
+    assert set(got) == set(exact)
+    for w, e in exact.items():
+        g = got[w]
+        assert (g.requests, g.rate_4xx, g.rate_5xx, g.rate_failed, g.alert_errors) == (
+            e.requests, e.rate_4xx, e.rate_5xx, e.rate_failed, e.alert_errors)
+        assert (g.p50_ms is None) == (e.p50_ms is None)
