@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-less times are read as UTC wall clock,
 # adaptive execution re-plans joins and partition counts at run time, and
-# skewed shuffle partitions are split.
+# skewed shuffle partitions are split. Checkpoint files go once nothing refers
+# to them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -40,9 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     run without one; it then gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+    # Setting a folder makes Spark create a new one inside it, so one that is
+    # already set is used as it stands.
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
