@@ -44,7 +44,7 @@ RULES = (
     Rule("symbols per word", "n_symbols", "n_words", most=0.1),
     Rule("exclamation marks per word", "n_exclamations", "n_words", most=0.5),
     Rule("stop words", "n_stop_words", "n_words", least=0.05),
-    Rule("repeated lines", "n_dup_lines", "n_lines", most=0.3),
+    Rule("repeated lines", "n_dup_lines", "n_lines", most=0.6),
     Rule("bullet lines", "n_bullet_lines", "n_lines", most=0.9),
     Rule("cut-off lines", "n_cut_lines", "n_lines", most=0.3),
 )
