@@ -114,7 +114,8 @@ def find_common_lines(docs: DataFrame, runs: LineRuns | None = None, min_docs: i
         common = (found.join(known, "key", "left")
                   .select("key", (F.col("n_docs") + F.coalesce("n_before", F.lit(0))).alias("n_docs"),
                           F.when(F.col("n_before").isNull(), F.col("holder")).alias("holder")))
-    common = common.filter(F.col("n_docs") >= min_docs)
+    # Stored first: a join that reads both sides from exchanges can split a line that very many documents share.
+    common = stored(common.filter(F.col("n_docs") >= min_docs), "common-lines")
     lost = stored(held.join(common, "key").filter(~F.col("doc_id").eqNullSafe(F.col("holder")))
                   .groupBy(F.col("doc_id").alias("lost_by"))
                   .agg(F.collect_set("key").alias("lost_keys")), "lost-lines")  # at most the document's own lines

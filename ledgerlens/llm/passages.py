@@ -70,11 +70,21 @@ class Words:
         return np.unique(least + np.arange(len(least)))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = work_path(rows.sparkSession, name, fresh=True)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose code is found in two documents or more, with another of them."""
+    """The rows whose code is found in two documents or more, with another of them.
+
+    The shared codes are stored first: a join that reads both sides from exchanges can
+    split a code that very many documents have.
+    """
     ends = rows.groupBy("code").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     other = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
-    return rows.join(ends, "code").withColumn("other_id", other).drop("code", "low", "high")
+    return rows.join(_stored(ends, "shared-codes"), "code").withColumn("other_id", other).drop("code", "low", "high")
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -89,7 +99,6 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < STRETCH + _GRAM:
         raise ValueError(f"min_words must be at least {STRETCH + _GRAM}")
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
     lead = min_words - STRETCH + 1  # what a passage still has after its first kept suffix starts
 
@@ -113,16 +122,11 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     "first_char": words.places[near, 0], "end_char": words.places[near + min_words - 1, 1],
                     "code": words.runs(near, min_words).view(np.int64)})
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, name, fresh=True)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    kept = stored(docs.mapInArrow(suffixes, "doc_id long, place long, code long"), "suffixes")
+    kept = _stored(docs.mapInArrow(suffixes, "doc_id long, place long, code long"), "suffixes")
     kept = _shared(kept).groupBy("doc_id").agg(F.collect_list("place").alias("kept"))  # at most the text's own words
     runs = docs.join(kept, "doc_id").mapInArrow(
         starts, "doc_id long, place long, first_char long, end_char long, code long")
-    runs = _shared(stored(runs, "passage-starts"))
+    runs = _shared(_stored(runs, "passage-starts"))
 
     order = Window.partitionBy("doc_id").orderBy("place")
     apart = F.coalesce(F.col("place") - F.lag("place").over(order) > 1, F.lit(True))
