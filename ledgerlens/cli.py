@@ -12,8 +12,9 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from ledgerlens.plans import audit, features, landing, modeling
+from ledgerlens.plans import audit, delivery, features, landing, modeling
 from ledgerlens.session import build_session
+from ledgerlens.streaming import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -42,6 +43,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--models", required=True)
     p.add_argument("--version", required=True)
     p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("prepare-csv", help="audit CSV files and write their training set as CSV")
+    p.add_argument("--transactions", required=True)
+    p.add_argument("--labels", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("score", help="score all customers with a saved model, write the scores")
+    p.add_argument("--data", required=True)
+    p.add_argument("--models", required=True)
+    p.add_argument("--version", required=True)
+    p.add_argument("--out", required=True)
+    for name, what in (("ingest", "take newly landed transaction lines"),
+                       ("update-features", "bring customer features up to date with new transactions")):
+        p = sub.add_parser(name, help=f"{what}; run again with the same root, it goes on where it stopped")
+        p.add_argument("--source", required=True)
+        p.add_argument("--root", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(f"ledgerlens-{args.job}")
@@ -54,6 +69,14 @@ def main(argv: list[str] | None = None) -> None:
         out = landing.publish_version(spark, args.data, args.root, args.version)
     elif args.job == "upsert":
         out = landing.upsert_to(spark, args.posted, args.landing, args.out, args.quarantine)
+    elif args.job == "prepare-csv":
+        out = delivery.prepare_from_csv(spark, args.transactions, args.labels, args.out)
+    elif args.job == "score":
+        out = modeling.score_with_model(spark, args.data, args.models, args.version, args.out)
+    elif args.job == "ingest":
+        out = jobs.ingest_landing(spark, args.source, args.root)
+    elif args.job == "update-features":
+        out = jobs.incremental_features(spark, args.source, args.root)
     else:
         out = modeling.train_model_to(spark, args.data, args.models, args.version, args.seed)
     print(f"{args.job}: {out.count()} rows")

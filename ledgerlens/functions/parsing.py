@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line feed.
+
 # Texts that mean "no value" in landed files, case as written.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "NULL", "null", "None",
                    "<NA>", "#N/A")
 
-TIMESTAMP_FORMAT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_FORMAT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal amount: optional sign, digits, optional point with one or two digits.
-AMOUNT_RE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_RE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # Any number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -15,15 +15,22 @@ from ledgerlens.sources.schemas import MODEL_INPUTS
 REQUIRED_NUMBERS = MODEL_INPUTS[:4]
 OPTIONAL_COUNTS = MODEL_INPUTS[4:]
 
+_END = "end of ledgerlens text"
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
-DECIMAL_TEXT_RE = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
-INTEGER_TEXT_RE = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_TEXT_RE = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
+INTEGER_TEXT_RE = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def parse_object(text: Column) -> Column:
-    """The text parsed as JSON, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text parsed as JSON, or null when it is not exactly one JSON value.
+
+    The JSON parser stops after the first value, so the text is read as the first
+    of two elements: anything behind it breaks the array or adds to it.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(parsed: Column) -> Column:

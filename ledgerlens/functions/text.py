@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -40,16 +41,7 @@ def clean_text(col: Column | str) -> Column:
 
 
 def _clean_keyword(word: str) -> str:
-    out = []
-    prev_space = True
-    for ch in word.lower():
-        if "a" <= ch <= "z":
-            out.append(ch)
-            prev_space = False
-        elif not prev_space:
-            out.append(" ")
-            prev_space = True
-    return "".join(out).strip()
+    return re.sub("[^a-z]+", " ", word.lower()).strip()
 
 
 def keyword_pattern(keywords: Iterable[str]) -> str:

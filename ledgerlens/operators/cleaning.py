@@ -137,12 +137,6 @@ def _order_cols() -> list[Column]:
             F.col("loaded_at").asc_nulls_last(), F.col("amount").asc_nulls_last()]
 
 
-def _reverse_order_cols() -> list[Column]:
-    """``_order_cols`` reversed, so "next" becomes "previous" in a running frame."""
-    return [F.col("transaction_id").desc_nulls_last(), F.col("txn_timestamp").desc_nulls_first(),
-            F.col("loaded_at").desc_nulls_first(), F.col("amount").desc_nulls_first()]
-
-
 def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
                                 carry: list[str] | None = None) -> DataFrame:
     """Fill null times from neighbouring transactions when a customer's ids follow time.
@@ -171,10 +165,11 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
               .withColumn("_pid", F.spark_partition_id()))
 
     # Every frame runs from the partition start, so each window is one linear
-    # pass; "next known" is "previous known" in the reversed order.
+    # pass; "next known" is "previous known" in the reversed order. That order
+    # goes by row number, so rows that are copies keep their places.
     local = Window.partitionBy("_pid", "customer_id").orderBy(*_order_cols())
     before = local.rowsBetween(Window.unboundedPreceding, -1)
-    after = (Window.partitionBy("_pid", "customer_id").orderBy(*_reverse_order_cols())
+    after = (Window.partitionBy("_pid", "customer_id").orderBy(F.col("_rn").desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     known_rn = F.when(F.col("_us").isNotNull(), F.col("_rn"))
     scanned = (ranged.withColumn("_rn", F.row_number().over(local))

@@ -260,7 +260,9 @@ def monthly_feature_snapshots(tx: DataFrame, first_month: dt.date, last_month: d
               .groupBy("snapshot_month", "customer_id")
               .agg(F.sum("amount").alias("recent_credit")))
 
-    month_first = partials.groupBy(MONTH).agg(F.min("min_ts").alias("_mf"))
+    # Rows without a customer count for the dataset's earliest time too.
+    month_first = (tx.filter(ts.isNotNull() & (ts < ntz(end))).groupBy(month_start(ts).alias(MONTH))
+                   .agg(F.min(ts).alias("_mf")))
     firsts = (fan_out(month_first.filter(F.col(MONTH) <= last_lit), F.col(MONTH))
               .groupBy("snapshot_month").agg(F.min("_mf").alias("first_ts")))
 

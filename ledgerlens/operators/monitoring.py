@@ -112,8 +112,11 @@ def feature_drift_psi(baseline: DataFrame, current: DataFrame, features: list[st
     both = long(baseline, "base").unionByName(long(current, "cur"))
     probs = {f"q{i}": i / n_bins for i in range(1, n_bins)}
     cuts = exact_percentiles(both.filter(F.col("side") == "base"), "value", probs, ["feature"])
-    cuts = cuts.select("feature", F.array_distinct(F.array(*[F.col(k) for k in probs]))
-                       .alias("cuts"))
+    # A feature without any baseline value has no cuts: one bin, and one for nulls.
+    names = baseline.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    cuts = names.join(cuts, "feature", "left").select("feature", F.coalesce(
+        F.array_distinct(F.array_compact(F.array(*[F.col(k) for k in probs]))),
+        F.array().cast("array<double>")).alias("cuts"))
     binned = both.join(F.broadcast(cuts), "feature", "left").withColumn(
         "bin", F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
             F.coalesce(F.size(F.filter("cuts", lambda c: c < F.col("value"))), F.lit(0))))
@@ -172,3 +175,32 @@ def landing_lag(tx: DataFrame, late_hours: float = 48.0) -> DataFrame:
                             ["day"])
     return counts.join(pct, "day").select("day", F.col("n").cast("bigint"), "median_hours",
                                           "p95_hours", "late_share")
+
+
+def monthly_affordability(tx: DataFrame, keyword_sets: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Per customer and month, income, spending and the part of it that is committed.
+
+    ``commitment_ratio`` is housing and subscription spending over income (null without
+    income). ``income_change`` compares with the calendar month before, which counts as 0
+    if the customer has no row in it; it is null in the customer's first month. Months are
+    aggregated before the shuffle, so a very active customer sends one row a month.
+    """
+    sets = keyword_sets or KEYWORD_SETS
+    out = -F.least(F.col("amount"), F.lit(0))
+    hit = {name: keyword_match("_clean", sets[name]) for name in ("housing", "subscription", "risky")}
+    part = lambda matched: F.sum(F.when(matched, out).otherwise(0)).cast("decimal(38,2)")
+    months = (tx.select("customer_id", "amount", month_start(F.col("txn_timestamp")).alias("month"),
+                        clean_text("description").alias("_clean")).dropna(subset=["customer_id", "amount", "month"])
+              .groupBy("customer_id", "month")
+              .agg(F.sum(F.greatest(F.col("amount"), F.lit(0))).cast("decimal(38,2)").alias("income"),
+                   F.sum(out).cast("decimal(38,2)").alias("spending"),
+                   *[part(found).alias(name) for name, found in hit.items()],
+                   part(hit["housing"] | hit["subscription"]).alias("_committed")))
+    order = Window.partitionBy("customer_id").orderBy("month")  # one row for each of a customer's months
+    before = F.when(F.add_months(F.lag("month").over(order), 1) == F.col("month"), F.lag("income").over(order)) \
+        .otherwise(0)
+    change = F.when(F.lag("month").over(order).isNotNull(), F.col("income") - before)
+    return months.select(
+        "customer_id", "month", "income", "spending", "housing", "subscription", "risky",
+        F.when(F.col("income") > 0, F.col("_committed").cast("double") / F.col("income").cast("double"))
+        .alias("commitment_ratio"), change.cast("decimal(38,2)").alias("income_change"))

@@ -146,7 +146,7 @@ def credit_box_stats(training: DataFrame, value: str = "total_credit",
     box = _box(rows, q, value, label)
     outside = (F.col("_x") < F.col("lower_whisker")) | (F.col("_x") > F.col("upper_whisker"))
     counts = (rows.select(label, F.col(value).cast("double").alias("_x"))
-              .join(box.select(label, "lower_whisker", "upper_whisker"), label)
+              .join(F.broadcast(box.select(label, "lower_whisker", "upper_whisker")), label)
               .groupBy(label).agg(F.count_if(outside).alias("n_outliers")))
     return (box.join(counts, label)
             .select(label, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
@@ -156,7 +156,7 @@ def credit_box_stats(training: DataFrame, value: str = "total_credit",
 def _box(rows: DataFrame, quartiles: DataFrame, value: str, label: str) -> DataFrame:
     x = F.col(value).cast("double")
     iqr = F.col("q3") - F.col("q1")
-    joined = rows.select(label, x.alias("_x")).join(quartiles, label)
+    joined = rows.select(label, x.alias("_x")).join(F.broadcast(quartiles), label)  # one row for each class
     return joined.groupBy(label).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),

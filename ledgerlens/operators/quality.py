@@ -196,12 +196,12 @@ def unlabelled_customers(tx: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct customer ids of ``tx`` absent from ``labels`` (exact text; null
     is one value). Set difference on distinct keys: both sides are
     de-duplicated before the null-safe anti join."""
-    return tx.select("customer_id").subtract(labels.select("customer_id"))
+    return tx.select("customer_id").distinct().subtract(labels.select("customer_id").distinct())
 
 
 def inactive_customers(tx: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct labelled customer ids with no transaction (same rule)."""
-    return labels.select("customer_id").subtract(tx.select("customer_id"))
+    return labels.select("customer_id").distinct().subtract(tx.select("customer_id").distinct())
 
 
 def quality_report(landing: DataFrame, labels: DataFrame,

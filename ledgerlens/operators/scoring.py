@@ -119,7 +119,9 @@ def payload_feature_skew(validated: DataFrame, built: DataFrame) -> DataFrame:
         "request_id", "customer_id", *[F.col(c).alias(f"req_{c}") for c in MODEL_INPUTS])
     b = built.select("customer_id", F.lit(True).alias("_has"),
                      *[F.col(c).alias(f"built_{c}") for c in MODEL_INPUTS])
-    j = req.join(b, "customer_id", "left")
+    # Requests without a customer match nothing; they stay out of the join, where one task would get them all.
+    known = F.col("customer_id").isNotNull()
+    j = req.filter(known).join(b, "customer_id", "left").unionByName(req.filter(~known), allowMissingColumns=True)
     diffs = [(F.col(f"req_{c}") - F.col(f"built_{c}")).alias(f"diff_{c}")
              for c in MODEL_INPUTS[:4]]
     mismatch = sum((F.when(F.col(f"req_{c}") != F.col(f"built_{c}"), 1).otherwise(0)

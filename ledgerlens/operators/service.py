@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import payload as PL
 from ledgerlens.functions.timefn import epoch_micros
 from ledgerlens.operators.quantiles import approx_percentiles, exact_percentiles, prefix_sums
+from ledgerlens.session import work_path
 
 SHARE_FLOOR = 1e-4
 
@@ -175,16 +176,18 @@ def prediction_drift_psi(log: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, by: list[str], score: str = "probability",
-            label: str = "label") -> DataFrame:
+            label: str = "label", weight: str | None = None) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting half.
 
     Positives and negatives are counted per distinct score, then a
     distributed prefix sum gives, for each score, the negatives below it:
     AUC = sum(pos * (neg_below + neg / 2)) / (P * N). Null when a group lacks
-    either class.
+    either class. ``weight`` names a column with how many rows each row stands for.
     """
+    n = F.col(weight) if weight else F.lit(1)
     counts = scored.groupBy(*by, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        F.sum(F.when(F.col(label) == 1, n).otherwise(0)).cast("bigint").alias("pos"),
+        F.sum(F.when(F.col(label) == 0, n).otherwise(0)).cast("bigint").alias("neg"))
     ranked = prefix_sums(counts, by, score, ["pos", "neg"])
     g = "_qgroup"
     area = ranked.groupBy(g).agg(
@@ -192,7 +195,7 @@ def roc_auc(scored: DataFrame, by: list[str], score: str = "probability",
         F.first("pos_total").alias("_p"), F.first("neg_total").alias("_n"))
     return area.select(*[F.col(f"{g}.{c}").alias(c) for c in by],
                        F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                              F.col("_a") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                              F.col("_a") / F.col("_p").cast("double") / F.col("_n")).alias("auc"))
 
 
 def evaluate_model_versions(log: DataFrame, requests: DataFrame, labels: DataFrame) -> DataFrame:
@@ -202,15 +205,21 @@ def evaluate_model_versions(log: DataFrame, requests: DataFrame, labels: DataFra
     who = requests.select("request_id", "customer_id")
     lab = (labels.filter(F.col("defaulted_within_90d").isin(0, 1))
            .select("customer_id", F.col("defaulted_within_90d").alias("label")))
-    rows = scored.join(who, "request_id").join(lab, "customer_id")
+    # Counted and stored once; both results below follow from the counts.
+    path = work_path(log.sparkSession, "version-counts", fresh=True)
+    (scored.join(who, "request_id").join(lab, "customer_id")
+     .groupBy("model_version", "prediction", "probability", "label").agg(F.count(F.lit(1)).alias("k"))
+     .write.parquet(path))
+    counts = log.sparkSession.read.parquet(path)
     pred, y = F.col("prediction"), F.col("label")
-    conf = rows.groupBy("model_version").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((pred == 1) & (y == 1)).alias("tp"),
-        F.count_if((pred == 1) & (y == 0)).alias("fp"),
-        F.count_if((pred == 0) & (y == 0)).alias("tn"),
-        F.count_if((pred == 0) & (y == 1)).alias("fn"))
-    auc = roc_auc(rows, ["model_version"])
+    rows_where = lambda found: F.sum(F.when(found, F.col("k")).otherwise(0))
+    conf = counts.groupBy("model_version").agg(
+        F.sum("k").alias("n"),
+        rows_where((pred == 1) & (y == 1)).alias("tp"),
+        rows_where((pred == 1) & (y == 0)).alias("fp"),
+        rows_where((pred == 0) & (y == 0)).alias("tn"),
+        rows_where((pred == 0) & (y == 1)).alias("fn"))
+    auc = roc_auc(counts, ["model_version"], weight="k")
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return conf.join(auc, "model_version", "left").select(
         "model_version", *[F.col(c).cast("bigint") for c in ("n", "tp", "fp", "tn", "fn")],

@@ -41,7 +41,10 @@ def build_training_set_to(spark: SparkSession, data_dir: str, output_path: str,
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main batch job: training rows written as a table under the work folder."""
+    """The main batch job: training rows written as a table under the work folder.
+
+    Jobs that read the rows several times start from here, so features are computed once.
+    """
     return build_training_set_to(spark, data_dir,
                                  work_path(spark, "training_set", fresh=True))
 
@@ -242,6 +245,25 @@ CLEAN_DESCRIPTIONS_SQL = f"""
 SELECT transaction_id, customer_id, description, {_CLEAN_SQL} AS clean_desc FROM bank_txns
 """
 
+MONTHLY_AFFORDABILITY_SQL = f"""
+WITH t AS (
+  SELECT customer_id, date_trunc('month', txn_timestamp)::DATE AS month, amount, -least(amount, 0) AS spent,
+    regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["housing"]}') AS h,
+    regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["subscription"]}') AS s,
+    regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["risky"]}') AS r
+  FROM bank_txns WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL AND amount IS NOT NULL),
+m AS (
+  SELECT customer_id, month, sum(greatest(amount, 0)) AS income, sum(spent) AS spending,
+    sum(CASE WHEN h THEN spent ELSE 0 END) AS housing, sum(CASE WHEN s THEN spent ELSE 0 END) AS subscription,
+    sum(CASE WHEN r THEN spent ELSE 0 END) AS risky, sum(CASE WHEN h OR s THEN spent ELSE 0 END) AS committed
+  FROM t GROUP BY ALL)
+SELECT a.customer_id, a.month, a.income, a.spending, a.housing, a.subscription, a.risky,
+  CASE WHEN a.income > 0 THEN a.committed::DOUBLE / a.income::DOUBLE END AS commitment_ratio,
+  CASE WHEN a.month > min(a.month) OVER (PARTITION BY a.customer_id) THEN a.income - coalesce(b.income, 0) END
+    AS income_change
+FROM m a LEFT JOIN m b ON a.customer_id = b.customer_id AND b.month + INTERVAL 1 MONTH = a.month
+"""
+
 TAG_KEYWORD_SETS_SQL = f"""
 SELECT transaction_id, customer_id, amount,
   coalesce(amount > 0, false) AND regexp_matches({_CLEAN_SQL}, '{_SETS_SQL["salary"]}') AS is_salary,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,9 @@ class VersionExistsError(RuntimeError):
 def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/manifest")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -66,9 +69,10 @@ def publish_version(spark: SparkSession, data_dir: str, root: str, version: str)
     """Write the training set as an immutable version under ``root`` and append
     its manifest row (version, creation time, row count, schema, audit issues).
 
-    Data lands in ``root/data/version=<version>``, a partition of one dataset,
-    so reading a version back prunes to its folder. Publishing an existing
-    version raises ``VersionExistsError`` and leaves everything unchanged.
+    Each run writes its data to a folder of its own, which the manifest row names.
+    A run that stops before that row leaves data that nobody reads, and can be
+    repeated. Publishing an existing version raises ``VersionExistsError`` and
+    leaves everything unchanged.
     """
     manifest = _manifest(spark, root)
     if manifest is not None and manifest.filter(F.col("version") == version).limit(1).count():
@@ -79,24 +83,27 @@ def publish_version(spark: SparkSession, data_dir: str, root: str, version: str)
     labels_text = tables.as_text(labels, CREDIT_LABELS.fieldNames())
     n_issues = Q.quality_report(posted_as_landing_text(tx), labels_text).count()
     created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (rows.withColumn("version", F.lit(version))
-     .write.mode("append").partitionBy("version").parquet(f"{root}/data"))
-    written = read_version(spark, root, version)
+    folder = f"run={uuid.uuid4().hex}"  # a partition of the data set
+    rows.write.parquet(f"{root}/data/{folder}")
+    written = spark.read.parquet(f"{root}/data/{folder}")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     entry = (written.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(version).alias("version"),
                      F.lit(created).cast("timestamp").alias("created_at"),
                      F.col("row_count").cast("bigint"),
                      F.lit(columns).alias("columns"),
-                     F.lit(n_issues).cast("bigint").alias("n_issues")))
+                     F.lit(n_issues).cast("bigint").alias("n_issues"),
+                     F.lit(folder).alias("folder")))
     entry.write.mode("append").parquet(f"{root}/manifest")
-    return spark.read.parquet(f"{root}/manifest").filter(F.col("version") == version)
+    return spark.read.parquet(f"{root}/manifest").filter(F.col("version") == version).drop("folder")
 
 
 def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
     """The training rows of one published version, exactly as written."""
-    return (spark.read.parquet(f"{root}/data").filter(F.col("version") == version)
-            .drop("version"))
+    entry = spark.read.parquet(f"{root}/manifest").filter(F.col("version") == version).first()
+    if entry is None:
+        raise LookupError(f"training set version {version} is not published")
+    return spark.read.parquet(f"{root}/data/{entry.folder}")
 
 
 def publish_training_set_version(spark: SparkSession, data_dir: str,

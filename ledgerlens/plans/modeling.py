@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import modeling as ML
-from ledgerlens.plans.features import training_rows
+from ledgerlens.plans.features import build_training_set
 from ledgerlens.session import work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.sinks import write_and_reload
@@ -15,7 +15,7 @@ from ledgerlens.sources.sinks import write_and_reload
 def train_model_to(spark: SparkSession, data_dir: str, model_root: str, version: str,
                    seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Train on the training set from ``data_dir`` and save under ``model_root/version``."""
-    return ML.train(training_rows(spark, data_dir), model_root, version, seed, test_share)
+    return ML.train(build_training_set(spark, data_dir), model_root, version, seed, test_share)
 
 
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_model_to(spark: SparkSession, data_dir: str, model_root: str, version: str,
                   candidates: list[dict] | None = None, seed: int = 42) -> DataFrame:
-    return ML.tune(training_rows(spark, data_dir), model_root, version, candidates, seed=seed)
+    return ML.tune(build_training_set(spark, data_dir), model_root, version, candidates, seed=seed)
 
 
 def tune_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import feature_prep as FP
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import monitoring as MON
-from ledgerlens.plans.features import TRAINING_SET_SQL, training_rows
+from ledgerlens.plans.features import TRAINING_SET_SQL, build_training_set, training_rows
 from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import CONTINUOUS_FEATURES, FEATURE_COLUMNS, LABEL
@@ -35,17 +35,17 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_feature_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FP.impute_feature_nulls(training_rows(spark, data_dir)).select(
+    return FP.impute_feature_nulls(build_training_set(spark, data_dir)).select(
         "customer_id", "debit_to_credit_ratio", "debit_to_credit_ratio_missing",
         "income_stability_ratio", "income_stability_ratio_missing", LABEL)
 
 
 def cap_feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FP.cap_feature_outliers(training_rows(spark, data_dir))
+    return FP.cap_feature_outliers(build_training_set(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FP.standardize(training_rows(spark, data_dir))
+    return FP.standardize(build_training_set(spark, data_dir))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def model_specific_sets(training: DataFrame) -> dict[str, DataFrame]:
 
 def write_model_specific_sets(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     """Write each variant as its own table under ``output_root``; return both as read back."""
-    sets = model_specific_sets(training_rows(spark, data_dir))
+    sets = model_specific_sets(build_training_set(spark, data_dir))
     out = None
     for name, df in sets.items():
         path = f"{output_root.rstrip('/')}/{name}"
@@ -103,6 +103,10 @@ def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: dt.date = DR
                                  FEATURE_COLUMNS)
 
 
+def monthly_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MON.monthly_affordability(tables.read_bank_txns(spark, data_dir))
+
+
 def monitor_input_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return MON.input_completeness(tables.read_bank_txns(spark, data_dir))
 

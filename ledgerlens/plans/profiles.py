@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import profile as prof
-from ledgerlens.plans.features import TRAINING_SET_SQL, training_rows
+from ledgerlens.plans.features import TRAINING_SET_SQL, build_training_set, training_rows
 from ledgerlens.sources import tables
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.table_overview({"transactions": tables.read_bank_txns(spark, data_dir),
-                                "labels": tables.read_credit_labels(spark, data_dir)})
+    """The stored schemas: columns as the files have them, not as the readers declare them."""
+    stored = {"transactions": "bank_txns", "labels": "credit_labels"}
+    return prof.table_overview({name: spark.read.parquet(tables.table_path(data_dir, table))
+                                for name, table in stored.items()})
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5,
@@ -49,11 +51,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.credit_box_stats(training_rows(spark, data_dir))
+    return prof.credit_box_stats(build_training_set(spark, data_dir))
 
 
 def approx_credit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.approx_credit_box_stats(training_rows(spark, data_dir))
+    return prof.approx_credit_box_stats(build_training_set(spark, data_dir))
 
 
 def rent_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

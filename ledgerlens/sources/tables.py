@@ -59,10 +59,11 @@ def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A headered, quoted CSV read with every column as text, picked by header name.
 
-    Nothing is inferred, so a bad value is seen as the text it is before any
+    Quoted text may hold line breaks, so one task reads each file: deliver many
+    files rather than a large one. Nothing is inferred, so a bad value is seen as the text it is before any
     cast turns it into a null.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [c for c in columns if c not in raw.columns]
@@ -97,4 +98,4 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
     label = F.trim(F.col("defaulted_within_90d"))
     return text.select(
         F.col("customer_id"),
-        F.when(label.rlike(r"^[+-]?[0-9]+$"), label.try_cast("int")).alias("defaulted_within_90d"))
+        F.when(label.rlike(r"^[+-]?[0-9]+\z"), label.try_cast("int")).alias("defaulted_within_90d"))

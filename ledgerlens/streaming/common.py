@@ -50,5 +50,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     """All committed batches under ``root`` (empty with ``schema`` when none)."""
     try:
         return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

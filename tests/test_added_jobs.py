@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import cleaning, prep
+from ledgerlens.plans import cleaning, features, prep
 from tests.oracle import assert_same, duck
 
 
@@ -12,6 +12,7 @@ from tests.oracle import assert_same, duck
 @pytest.mark.parametrize("name,sql", [
     ("posted_redeliveries", prep.POSTED_REDELIVERIES_SQL),
     ("landing_lag_profile", prep.LANDING_LAG_PROFILE_SQL),
+    ("monthly_affordability", features.MONTHLY_AFFORDABILITY_SQL),
 ])
 def test_matches_sql(spark, data_root, folder, name, sql):
     d = str(data_root / folder)
