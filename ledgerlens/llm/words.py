@@ -12,6 +12,7 @@ import struct
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 
 # Unicode's White_Space characters, which tokenizers' patterns call \s.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -47,7 +48,12 @@ class WordTokenizer:
 
 
 class _Words(dict):
-    """The ids of each chunk seen so far; looking up a new one encodes it."""
+    """The ids of each chunk seen so far; looking up a new one encodes it.
+
+    The tokenizer's first steps treat a word of ASCII letters letter by letter and leave
+    it whole. What they make of each letter, and of a space before it, is asked once;
+    such words then go straight to the tokenizer's model, which takes a third of the time.
+    """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -56,9 +62,21 @@ class _Words(dict):
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self.size = 0
+        self._letters = str.maketrans({c: self._piece(c) for c in ascii_letters})
+        self._space = self._piece(" a")[:-1]
+
+    def _piece(self, text: str) -> str:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
 
     def __missing__(self, chunk: str) -> bytes:
-        found = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        word = chunk.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            piece = (self._space if word != chunk else "") + word.translate(self._letters)
+            found = [token.id for token in self._tokenizer.model.tokenize(piece)]
+        else:
+            found = self._tokenizer.encode(chunk, add_special_tokens=False).ids
         self[chunk] = ids = struct.pack(f"<{len(found)}I", *found)
         self.size += 200 + 2 * len(chunk) + len(ids)
         return ids
