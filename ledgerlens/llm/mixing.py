@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = 256
+_SMALL_PLAN = 1000  # sources: a few MB; with more of them, Spark chooses how to join
 
 
 def temperature_weights(tokens: np.ndarray, exponent: float) -> np.ndarray:
@@ -105,6 +106,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy_bits:
             epochs = round(epochs) if math.isclose(epochs, round(epochs), rel_tol=1e-9) else epochs
             plan.append((source, True, plan_blocks(sources[source], epochs, seed * 1_000_003 + i)[1]))
     plan = spark.createDataFrame(plan, "mix_source string, mix_known boolean, mix_places array<array<double>>")
+    if len(filled) <= _SMALL_PLAN:
+        plan = F.broadcast(plan)
 
     own = [c for c in docs.columns if c.lower() not in ("mix_copy", "mix_place")]
     once = F.array(F.lit(0.0))
