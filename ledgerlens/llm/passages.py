@@ -3,15 +3,17 @@
 Of all suffixes of a text, only those at minimiser positions are kept: the word
 whose next eight words have the smallest hash in a stretch of ``STRETCH``. The
 choice depends on the words alone, so every copy of a passage keeps the same
-suffixes. Suffixes are ordered by the hash of their leading words, where equal
+suffixes. Suffixes are sorted by the hash of their leading words, where equal
 neighbours are matches. Around each match, all starts of a full-length passage
-to the left, and with the next suffix to the right, are compared the same way.
+to the left, and with the next suffix to the right, are sorted and compared the
+same way.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,15 +78,58 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose code is found in two documents or more, with another of them.
+def _compare_neighbours(parts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows whose code the next or the last document in the order has too.
 
-    The shared codes are stored first: a join that reads both sides from exchanges can
-    split a code that very many documents have.
+    ``parts`` are the rows of one partition, sorted by code and doc_id, their first two
+    columns. Gives rows, whether each has a match, the matching doc_id, and whether the
+    row is at an edge of the partition, where rows without a match are given as well.
+    A document's rows with the same code are held until the next row is known.
     """
-    ends = rows.groupBy("code").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    other = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
-    return rows.join(_stored(ends, "shared-codes"), "code").withColumn("other_id", other).drop("code", "low", "high")
+    held, before = None, None
+    for part in chain(parts, [None]):
+        rows = held if part is None else part if held is None else np.concatenate([held, part])
+        if rows is None or not len(rows):
+            continue
+        firsts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+        runs, lengths = rows[firsts, :2], np.diff(np.append(firsts, len(rows)))
+        left = np.vstack([~runs[:1] if before is None else before, runs[:-1]])  # ~ gives a code unlike any neighbour's
+        right = np.vstack([runs[1:], ~runs[-1:]])
+        like_left, like_right = left[:, 0] == runs[:, 0], right[:, 0] == runs[:, 0]
+        edge = np.zeros(len(runs), bool)
+        edge[0], edge[-1] = before is None, part is None or (before is None and len(runs) == 1)
+        given = like_left | like_right | edge
+        if part is not None:
+            held, given[-1] = rows[firsts[-1]:], False
+            before = runs[-2:-1] if len(runs) > 1 else before
+        spread = lambda values: np.repeat(values, lengths)[np.repeat(given, lengths)]
+        yield (rows[np.repeat(given, lengths)], spread(like_left | like_right),
+               spread(np.where(like_left, left[:, 1], right[:, 1])), spread(edge))
+
+
+def _shared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose code is found in two documents or more, with another of them as other_id.
+
+    All rows are sorted by code and doc_id, so a code that very many documents have is
+    spread over partitions, and each row is compared with its neighbours. Neighbours in
+    different partitions meet afterwards: two documents for each partition.
+    """
+    columns = ["code", "doc_id", *[c for c in rows.columns if c not in ("code", "doc_id")]]
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = (np.stack([c.to_numpy() for c in part.columns], axis=1) for part in parts if part.num_rows)
+        for found, matched, other, edge in _compare_neighbours(arrays):
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, found.T), pa.array(other, mask=~matched), pa.array(edge)], [*columns, "other_id", "edge"])
+
+    ordered = rows.select(*columns).repartitionByRange("code", "doc_id").sortWithinPartitions("code", "doc_id")
+    found = _stored(ordered.mapInArrow(compare, ", ".join(f"{c} long" for c in columns) + ", other_id long, edge boolean"), name)
+    edges = (found.filter("edge").groupBy(F.col("code").alias("edge_code"))
+             .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high"))
+    across = F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))
+    return (found.join(F.broadcast(edges), F.col("code") == F.col("edge_code"), "left")
+            .withColumn("other_id", F.coalesce("other_id", across)).dropna(subset=["other_id"])
+            .drop("code", "edge", "edge_code", "low", "high"))
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -123,10 +168,10 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     "code": words.runs(near, min_words).view(np.int64)})
 
     kept = _stored(docs.mapInArrow(suffixes, "doc_id long, place long, code long"), "suffixes")
-    kept = _shared(kept).groupBy("doc_id").agg(F.collect_list("place").alias("kept"))  # at most the text's own words
+    kept = _shared(kept, "shared-suffixes").groupBy("doc_id").agg(F.collect_list("place").alias("kept"))  # at most the text's own words
     runs = docs.join(kept, "doc_id").mapInArrow(
         starts, "doc_id long, place long, first_char long, end_char long, code long")
-    runs = _shared(_stored(runs, "passage-starts"))
+    runs = _shared(_stored(runs, "passage-starts"), "shared-starts")
 
     order = Window.partitionBy("doc_id").orderBy("place")
     apart = F.coalesce(F.col("place") - F.lag("place").over(order) > 1, F.lit(True))

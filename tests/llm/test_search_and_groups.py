@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.main_text import Page, extract_main_text
 from ledgerlens.llm.mixing import find_exponent, mix_sources, temperature_weights
-from ledgerlens.llm.passages import shared_passages
+from ledgerlens.llm.passages import _compare_neighbours, shared_passages
 from ledgerlens.llm.simhash import fingerprint, keep_first_of_each_group, link_fingerprints, near_duplicates
 from ledgerlens.llm.topk import top_k
 
@@ -124,6 +124,23 @@ def test_passages_match_brute_force(spark, odd_docs, odd_texts, no_docs):
     assert shared_passages(no_docs).count() == 0
 
 
+def test_neighbours_in_sorted_rows():
+    rng = np.random.default_rng(1)
+    for _ in range(500):
+        n = rng.integers(1, 14)
+        rows = np.stack([rng.integers(-2, 3, n), rng.integers(0, 4, n), np.arange(n)], axis=1)
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]  # code, doc_id and the row's own number
+        parts = [part for part in np.split(rows, np.sort(rng.integers(0, n + 1, 3))) if len(part)]
+        found = {row[2]: rest for rs, *columns in _compare_neighbours(parts) for row, *rest in zip(rs, *columns)}
+        for code, doc, i in rows:
+            others = set(rows[(rows[:, 0] == code) & (rows[:, 1] != doc), 1])
+            at_edge = any((row[:2] == (code, doc)).all() for row in (rows[0], rows[-1]))
+            assert (i in found) == (bool(others) or at_edge)
+            if i in found:
+                matched, other, edge = found[i]
+                assert matched == bool(others) and edge == at_edge and (not others or other in others)
+
+
 # An invented page with every kind of part that is not main text.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href=/>Home</a></ul></nav><div class="x7">%s</div>
