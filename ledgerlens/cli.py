@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from ledgerlens.plans import audit, delivery, features, landing, modeling
+from ledgerlens.operators.modeling import activate, active_version
+from ledgerlens.plans import audit, cleaning, delivery, features, landing, modeling, scoring
 from ledgerlens.session import build_session
 from ledgerlens.streaming import jobs
 
@@ -52,6 +53,27 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--models", required=True)
     p.add_argument("--version", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("clean", help="repair posted transactions, write them with a quarantine and a report")
+    p.add_argument("--data", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("refresh", help="take new landed files and bring the training set up to date; "
+                                       "run again with the same root, it goes on where it stopped")
+    p.add_argument("--posted", required=True)
+    p.add_argument("--landing", required=True)
+    p.add_argument("--labels", required=True)
+    p.add_argument("--root", required=True)
+    p = sub.add_parser("risk-report", help="write scores, risk bands and missing-value flags of all customers")
+    p.add_argument("--data", required=True)
+    p.add_argument("--models", required=True)
+    p.add_argument("--version", help="default: the active version")
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("retrain", help="train a new version, make it active if it is better than the active one")
+    p.add_argument("--data", required=True)
+    p.add_argument("--models", required=True)
+    p.add_argument("--version", required=True)
+    p = sub.add_parser("activate", help="make a saved model version the active one, also to roll back")
+    p.add_argument("--models", required=True)
+    p.add_argument("--version", required=True)
     for name, what in (("ingest", "take newly landed transaction lines"),
                        ("update-features", "bring customer features up to date with new transactions")):
         p = sub.add_parser(name, help=f"{what}; run again with the same root, it goes on where it stopped")
@@ -73,6 +95,18 @@ def main(argv: list[str] | None = None) -> None:
         out = delivery.prepare_from_csv(spark, args.transactions, args.labels, args.out)
     elif args.job == "score":
         out = modeling.score_with_model(spark, args.data, args.models, args.version, args.out)
+    elif args.job == "clean":
+        out = cleaning.clean_transactions_to(spark, args.data, args.out)
+    elif args.job == "refresh":
+        out = landing.refresh_to(spark, args.posted, args.landing, args.labels, args.root)
+    elif args.job == "risk-report":
+        version = args.version or active_version(spark, args.models)
+        out = scoring.customer_risk_report(spark, args.data, args.out, model_root=args.models, version=version)
+    elif args.job == "retrain":
+        out = modeling.retrain_and_promote(spark, args.data, args.models, args.version)
+    elif args.job == "activate":
+        activate(spark, args.models, args.version)
+        return print(f"active: {args.version}")
     elif args.job == "ingest":
         out = jobs.ingest_landing(spark, args.source, args.root)
     elif args.job == "update-features":

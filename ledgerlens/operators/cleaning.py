@@ -11,8 +11,8 @@ from landing in a single task:
   which splits a large customer across many partitions, scans each partition
   locally, and stitches partition edges through a per-(customer, partition)
   summary that is no larger than partitions plus customers. The scanned rows
-  are checkpointed with their partition id, so the summary and the final pass
-  read one stored scan, consistent even after a retry.
+  are stored with their partition id, so the summary and the final pass read
+  one stored scan, consistent even after a retry.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import CREDIT_TYPE_WORDS, DEBIT_TYPE_WORDS, clean_text, keyword_match
 from ledgerlens.functions.timefn import epoch_micros, from_epoch_micros
 from ledgerlens.operators.quantiles import exact_percentiles
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import work_path
 
 REQUIRED_TXN = ("transaction_id", "customer_id", "amount")
 
@@ -106,19 +106,17 @@ def impute_time_from_median(tx: DataFrame) -> DataFrame:
     """
     micros = epoch_micros(F.col("txn_timestamp")).alias("_us")
     known = tx.filter(F.col("txn_timestamp").isNotNull()).select("customer_id", micros)
-    # One pass computes both medians: each known time counts once for its
-    # customer (kind 1) and once for the whole dataset (kind 0).
-    both = known.select(F.explode(F.array(
-        F.struct(F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("customer_id"),
-                 F.col("_us").alias("_us")),
-        F.struct(F.lit(1).alias("_kind"), F.col("customer_id"), F.col("_us")))).alias("_e")) \
-        .select("_e.*").filter((F.col("_kind") == 0) | F.col("customer_id").isNotNull())
+    gaps = tx.filter(F.col("txn_timestamp").isNull())
+    # One pass computes both medians: each known time counts for the whole dataset
+    # (kind 0), and for its customer (kind 1) only where that customer has a gap.
+    wanting = gaps.select("customer_id").dropna().distinct()
+    both = known.select(F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("customer_id"), "_us").unionByName(
+        known.join(wanting, "customer_id", "left_semi").select(F.lit(1).alias("_kind"), "customer_id", "_us"))
     medians = exact_percentiles(both, "_us", {"_med": 0.5}, ["_kind", "customer_id"])
     per_customer = medians.filter(F.col("_kind") == 1).select(
         "customer_id", F.col("_med").alias("_cust_med"))
     overall = medians.filter(F.col("_kind") == 0).select(F.col("_med").alias("_all_med"))
     have = tx.filter(F.col("txn_timestamp").isNotNull()).withColumn("imputed", F.lit(False))
-    gaps = tx.filter(F.col("txn_timestamp").isNull())
     filled_us = F.floor(F.coalesce(F.col("_cust_med"), F.col("_all_med")))
     keyed = (gaps.filter(F.col("customer_id").isNotNull())
              .join(per_customer, "customer_id", "left"))
@@ -138,7 +136,7 @@ def _order_cols() -> list[Column]:
 
 
 def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
-                                carry: list[str] | None = None) -> DataFrame:
+                                carry: list[str] | None = None, keep_unfilled: bool = False) -> DataFrame:
     """Fill null times from neighbouring transactions when a customer's ids follow time.
 
     Rows of a customer are ordered by transaction_id. The customer is
@@ -149,6 +147,7 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
     (known count - 1). Customers with no known time and null-time rows of
     non-sequential customers are dropped; rows without a customer or an id pass
     through unchanged. ``carry`` names the other columns to keep (default: all).
+    With ``keep_unfilled``, rows that would be dropped stay, with their null time.
     """
     spark = tx.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -178,8 +177,9 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
                .withColumn("_next_us", F.last("_us", ignorenulls=True).over(after))
                .withColumn("_next_rn", F.last(known_rn, ignorenulls=True).over(after))
                .withColumn("_drop", F.coalesce(F.col("_us") < F.col("_prev_us"), F.lit(False))))
-    checkpoint_root(spark)
-    scanned = scanned.checkpoint(eager=True)
+    path = work_path(spark, "time_fill", fresh=True)
+    scanned.write.parquet(path)
+    scanned = spark.read.parquet(path)
 
     summary = scanned.groupBy("customer_id", "_pid").agg(
         F.count(F.lit(1)).alias("_cnt"),
@@ -221,15 +221,57 @@ def impute_time_from_neighbours(tx: DataFrame, partitions: int | None = None,
         .otherwise(next_us - gap * (next_g - pos))
     whole_seconds = (F.floor(guess / 1e6) * 1_000_000).cast("bigint")
     missing = F.col("_us").isNull()
-    keep = (F.col("_k") > 0) & (~missing | ~F.col("_broken"))
-    out = (j.filter(keep)
-           .withColumn("imputed", missing)
-           .withColumn("txn_timestamp", F.when(missing, from_epoch_micros(whole_seconds))
+    fillable = missing & (F.col("_k") > 0) & ~F.col("_broken")
+    out = (j.filter(F.lit(True) if keep_unfilled else ~missing | fillable)
+           .withColumn("imputed", fillable)
+           .withColumn("txn_timestamp", F.when(fillable, from_epoch_micros(whole_seconds))
                        .otherwise(F.col("txn_timestamp")))
            .select(*out_cols, "imputed"))
     return out.unionByName(passing.select(*out_cols, "imputed"))
 
 
+def clean_transactions(tx: DataFrame) -> DataFrame:
+    """Every row of ``tx`` after all repairs, with the reason for removal of those that must go.
+
+    In order: rows without an id, customer or amount are removed; null times are filled
+    from neighbouring transactions, or their rows removed; null types follow the sign,
+    then the description; null descriptions get a placeholder. ``time_imputed``,
+    ``type_imputed`` and ``description_imputed`` mark filled values; known values never
+    change. ``reason`` is null for rows to keep.
+    """
+    missing = F.lit(None).cast("string")
+    for name in reversed(REQUIRED_TXN):
+        missing = F.when(F.col(name).isNull(), f"missing {name}").otherwise(missing)
+    tagged = tx.withColumn("reason", missing)
+    flags = ("time_imputed", "type_imputed", "description_imputed")
+    removed = tagged.filter("reason IS NOT NULL").select("*", *[F.lit(False).alias(c) for c in flags])
+
+    rows = impute_time_from_neighbours(drop_incomplete(tx, REQUIRED_TXN), keep_unfilled=True)
+    rows = infer_type_from_sign(rows.withColumnRenamed("imputed", "time_imputed"))
+    rows = infer_type_from_text(rows.withColumnRenamed("imputed", "_by_sign"))
+    rows = impute_descriptions(rows.withColumn("type_imputed", F.col("_by_sign") | F.col("imputed")))
+    unknown = F.when(F.col("txn_timestamp").isNull(), "unknown txn_timestamp")
+    rows = rows.withColumnRenamed("was_missing", "description_imputed").withColumn("reason", unknown)
+    return rows.select(*removed.columns).unionByName(removed)
+
+
+def cleaning_report(cleaned: DataFrame) -> DataFrame:
+    """Rows read, removed and filled in each step of ``clean_transactions``, from its result."""
+    kept = F.col("reason").isNull()
+    untimed = F.col("reason") == "unknown txn_timestamp"
+    a = cleaned.agg(F.count(F.lit(1)).alias("n"), F.count_if(kept).alias("kept"), F.count_if(untimed).alias("untimed"),
+                    *[F.count_if(kept & F.col(f"{c}_imputed")).alias(c) for c in ("time", "type", "description")])
+    none, complete = F.lit(0), F.col("kept") + F.col("untimed")
+    steps = [("incomplete rows", F.col("n"), F.col("n") - complete, none),
+             ("times", complete, F.col("untimed"), F.col("time")),
+             ("types", F.col("kept"), none, F.col("type")),
+             ("descriptions", F.col("kept"), none, F.col("description"))]
+    return a.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("step"), rows.cast("bigint").alias("rows_read"),
+                 removed.cast("bigint").alias("rows_removed"), filled.cast("bigint").alias("rows_filled"))
+        for name, rows, removed, filled in steps])))
+
+
 def latest_deliveries(tx: DataFrame) -> DataFrame:
     """Collapse re-deliveries: one row per transaction_id, the latest by ``loaded_at``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timefn import month_start
@@ -27,8 +27,8 @@ def _one_row(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.join(b, how="left"), parts)
 
 
-def risk_bands(features: DataFrame) -> DataFrame:
-    """Documented bands of the debit ratio and income stability, and recent salary."""
+def risk_bands(features: DataFrame, *more: Column) -> DataFrame:
+    """Documented bands of the debit ratio and income stability, recent salary, and ``more`` columns."""
     r = F.col("debit_to_credit_ratio")
     s = F.col("income_stability_ratio")
     debit_band = F.when(r < 0.5, "low").when(r <= 1, "medium").when(r > 1, "high")
@@ -36,7 +36,7 @@ def risk_bands(features: DataFrame) -> DataFrame:
                       .when(s == 1, "steady").when(s > 1, "above"))
     return features.select("customer_id", debit_band.alias("debit_band"),
                            stability_band.alias("stability_band"),
-                           (F.col("days_since_last_credit") < 30).alias("has_recent_salary"))
+                           (F.col("days_since_last_credit") < 30).alias("has_recent_salary"), *more)
 
 
 def column_medians(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -118,6 +119,23 @@ def read_metadata(spark: SparkSession, model_path: str, version: str) -> dict:
     return json.loads(spark.read.text(f"{model_path}/{version}/metadata").first().value)
 
 
+def activate(spark: SparkSession, model_path: str, version: str) -> None:
+    """Records a saved version as the active one; with an earlier version, this rolls back."""
+    read_metadata(spark, model_path, version)  # fails when there is no such version
+    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, since timestamp") \
+        .write.mode("append").parquet(f"{model_path}/_active")
+
+
+def active_version(spark: SparkSession, model_path: str) -> str:
+    """The version activated last."""
+    try:
+        return spark.read.parquet(f"{model_path}/_active").agg(F.max_by("version", "since")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise LookupError(f"no model below {model_path} is active") from e
+
+
 def score_features(model: PipelineModel, features_df: DataFrame,
                    features: list[str] | None = None, threshold: float = 0.5) -> DataFrame:
     """Probability of default per customer and the class at ``threshold`` (inclusive)."""

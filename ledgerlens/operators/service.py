@@ -175,6 +175,26 @@ def prediction_drift_psi(log: DataFrame, bins: int = 10) -> DataFrame:
             .select("week_start", F.col("n").cast("bigint").alias("n"), "psi"))
 
 
+def served_score_calibration(log: DataFrame, requests: DataFrame, labels: DataFrame) -> DataFrame:
+    """Served default probabilities against outcomes, by model version, month and tenth of [0, 1].
+
+    ``gap`` is the share of defaults minus the mean probability: positive where the model
+    is too optimistic. One aggregate, whose groups do not grow with the log.
+    """
+    p = F.col("probability")
+    band = sum(((p >= i / 10).cast("int") for i in range(1, 10)), F.lit(1))
+    scored = scored_responses(log).filter(p.between(0, 1)).select(
+        "request_id", "model_version", F.date_trunc("month", "started_at").cast("date").alias("month"),
+        band.alias("band"), "probability")
+    lab = (labels.filter(F.col("defaulted_within_90d").isin(0, 1))
+           .select("customer_id", F.col("defaulted_within_90d").alias("label")))
+    return (scored.join(requests.select("request_id", "customer_id"), "request_id").join(lab, "customer_id")
+            .groupBy("model_version", "month", "band")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean_probability"),
+                 F.avg("label").alias("default_rate"))
+            .withColumn("gap", F.col("default_rate") - F.col("mean_probability")))
+
+
 def roc_auc(scored: DataFrame, by: list[str], score: str = "probability",
             label: str = "label", weight: str | None = None) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting half.

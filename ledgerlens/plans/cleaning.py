@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning as CL
+from ledgerlens.session import work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import BANK_TXNS
+from ledgerlens.sources.sinks import write_table
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str,
@@ -47,6 +50,26 @@ def impute_descriptions(spark: SparkSession, data_dir: str, mode: str = "fill")
         "transaction_id", "txn_type", "description", "was_missing")
 
 
+def clean_transactions_to(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """Repairs the posted transactions and writes them below ``output_root``.
+
+    ``rows/outcome=cleaned`` is the table ready for features and is returned;
+    ``rows/outcome=quarantined`` has the removed rows with their reason, and ``report``
+    the rows read, removed and filled by each step.
+    """
+    outcome = F.when(F.col("reason").isNull(), "cleaned").otherwise("quarantined")
+    cleaned = CL.clean_transactions(tables.read_bank_txns(spark, data_dir)).withColumn("outcome", outcome)
+    write_table(cleaned, f"{output_root}/rows", partition_by=["outcome"])
+    written = spark.read.schema(cleaned.schema).parquet(f"{output_root}/rows")
+    write_table(CL.cleaning_report(written), f"{output_root}/report")
+    return written.filter("outcome = 'cleaned'").select(
+        *BANK_TXNS.fieldNames(), "time_imputed", "type_imputed", "description_imputed")
+
+
+def clean_posted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_transactions_to(spark, data_dir, work_path(spark, "cleaned", fresh=True))
+
+
 def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.row_accounting(tables.read_bank_txns(spark, data_dir))
 

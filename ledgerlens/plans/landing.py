@@ -14,8 +14,10 @@ from ledgerlens.operators import quality as Q
 from ledgerlens.plans.features import training_set
 from ledgerlens.session import work_path
 from ledgerlens.sources import tables
-from ledgerlens.sources.schemas import BANK_TXNS, CREDIT_LABELS, TXN_LANDING, TXN_TEXT_COLUMNS
+from ledgerlens.sources.schemas import (BANK_TXNS, CREDIT_LABELS, TRAINING_COLUMNS, TXN_LANDING,
+                                        TXN_TEXT_COLUMNS)
 from ledgerlens.sources.sinks import write_table
+from ledgerlens.streaming.jobs import ingest_landing
 
 
 def upsert_to(spark: SparkSession, posted_path: str, landing_path: str, output_path: str,
@@ -43,6 +45,38 @@ def upsert_landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                      f"{root}/quarantine")
 
 
+def refresh_to(spark: SparkSession, posted_path: str, landing_path: str, labels_path: str, root: str) -> DataFrame:
+    """Take the landed files that no earlier run finished and bring the training set up to date.
+
+    ``root`` is the job's lasting folder. ``lines`` below it holds every line taken so far
+    and the quarantine. Each run corrects the posted transactions by all good lines, so
+    the order of arrival does not matter, and writes them and the training set to a folder
+    of its own, which its manifest row names. A run that stops before that row is done
+    again; one without new good lines returns the last training set.
+    """
+    good = ingest_landing(spark, landing_path, f"{root}/lines")
+    n_lines = good.count()
+    runs = _manifest(spark, root)
+    last = runs.orderBy(F.desc("n_lines")).first() if runs is not None else None
+    folder = last.folder if last else None
+    if last is None or last.n_lines < n_lines:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        folder = f"run={uuid.uuid4().hex}"
+        posted = tables.conform(spark.read.parquet(posted_path), BANK_TXNS)
+        write_table(MG.upsert(posted, good, now), f"{root}/bank_txns/{folder}")
+        posted = spark.read.parquet(f"{root}/bank_txns/{folder}")
+        labels = tables.conform(spark.read.parquet(labels_path), CREDIT_LABELS)
+        write_table(training_set(posted, labels), f"{root}/training_set/{folder}")
+        spark.createDataFrame([(n_lines, folder, now)], "n_lines bigint, folder string, finished_at timestamp_ntz") \
+            .write.mode("append").parquet(f"{root}/manifest")
+    return spark.read.parquet(f"{root}/training_set/{folder}").select(*TRAINING_COLUMNS)
+
+
+def refresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh_to(spark, *[tables.table_path(data_dir, t) for t in ("bank_txns", "txn_landing", "credit_labels")],
+                      work_path(spark, "refresh", fresh=True))
+
+
 class VersionExistsError(RuntimeError):
     """Raised when a training-set version is published twice."""
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import modeling as ML
+from ledgerlens.operators.service import roc_auc
 from ledgerlens.plans.features import build_training_set
 from ledgerlens.session import work_path
 from ledgerlens.sources import tables
@@ -37,3 +39,33 @@ def score_with_model(spark: SparkSession, data_dir: str, model_root: str, versio
     model = ML.load(spark, model_root, version)
     features = feat.training_features(tables.read_bank_txns(spark, data_dir))
     return write_and_reload(spark, ML.score_features(model, features), output_path)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, model_root: str, version: str) -> DataFrame:
+    """Train ``version`` and make it active if it ranks defaults better than the active model.
+
+    Both are compared on the customers that the active model's own split held out; the
+    new model is trained with the same split, so neither has seen them. Returns a row for
+    candidate and current: held-out rows, area under the ROC curve, and which is active.
+    Earlier versions stay as they are; ``ML.activate`` goes back to one.
+    """
+    current = ML.active_version(spark, model_root)
+    known = ML.read_metadata(spark, model_root, current)
+    training = build_training_set(spark, data_dir)
+    ML.train(training, model_root, version, known["seed"], known["test_share"])
+    rows = ML.cast_features(ML.labelled_rows(training), known["features"])
+    held_out = ML.split_by_customer(rows, known["test_share"], known["seed"])[1]
+    scored = None
+    for name, saved in (("candidate", version), ("current", current)):
+        found = ML.load(spark, model_root, saved).transform(held_out)
+        found = found.select(F.lit(name).alias("model"), "label", ML.positive_probability(found).alias("probability"))
+        scored = found if scored is None else scored.unionByName(found)
+    scored = write_and_reload(spark, scored, work_path(spark, "held_out_scores", fresh=True))
+    n_test = scored.filter("model = 'candidate'").count()
+    area = {r.model: r.auc for r in roc_auc(scored, ["model"]).collect()}  # two rows
+    better = area.get("candidate") is not None and area["candidate"] > area["current"]
+    if better:
+        ML.activate(spark, model_root, version)
+    return spark.createDataFrame([("candidate", n_test, area.get("candidate"), better),
+                                  ("current", n_test, area.get("current"), not better)],
+                                 "model string, n_test bigint, auc double, active boolean")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators import feature_prep as FP
+from ledgerlens.operators import features as feat
+from ledgerlens.operators import modeling as ML
 from ledgerlens.operators import scoring as SC
 from ledgerlens.operators.scoring import LogisticModel
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import MODEL_INPUTS
 from ledgerlens.sources.sinks import write_and_reload
@@ -53,6 +57,23 @@ def score_customers_batch(spark: SparkSession, data_dir: str, output_path: str,
     return write_and_reload(spark, scores, output_path)
 
 
+def customer_risk_report(spark: SparkSession, data_dir: str, output_path: str, model: LogisticModel | None = None,
+                         model_root: str | None = None, version: str | None = None) -> DataFrame:
+    """Each customer's score, risk bands, recent salary and missing ratios, written to ``output_path``.
+
+    The score is that of the supplied ``model``, or else of the saved ``version`` below
+    ``model_root``. Nothing is imputed: a band is null where its ratio is missing.
+    """
+    if model is None and (model_root is None or version is None):
+        raise ValueError("the report needs supplied weights or a saved model")
+    saved = ML.load(spark, model_root, version) if model is None else None
+    tx = tables.read_bank_txns(spark, data_dir)
+    features = write_and_reload(spark, feat.training_features(tx), work_path(spark, "report_features", fresh=True))
+    scores = SC.score_customers(tx, model) if saved is None else ML.score_features(saved, features)
+    bands = FP.risk_bands(features, *[F.col(c).isNull().cast("int").alias(f"{c}_missing") for c in FP.RATIO_FEATURES])
+    return write_and_reload(spark, scores.join(bands, "customer_id"), output_path)
+
+
 # Reference SQL (DuckDB) for the model inputs built from transactions.
 MODEL_INPUT_FEATURES_SQL = r"""
 WITH r AS (

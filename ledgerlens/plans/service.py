@@ -43,6 +43,12 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                                       tables.read_credit_labels(spark, data_dir))
 
 
+def served_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SV.served_score_calibration(tables.read_request_log(spark, data_dir),
+                                       tables.read_score_requests(spark, data_dir),
+                                       tables.read_credit_labels(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the strict and lenient response rules. JSON types
 # come from DuckDB's json_type; the checks run in the same order.
 CLASSIFIED_LOG_SQL = r"""
@@ -129,3 +135,18 @@ SELECT total::BIGINT AS total, successful::BIGINT AS successful, (total - succes
   coalesce(median_ms, 0.0) AS median_ms, CASE WHEN n >= 2 THEN std_ms END AS std_ms
 FROM t, l
 """
+
+SERVED_SCORE_CALIBRATION_SQL = f"""
+WITH s AS (
+  SELECT request_id, model_version, date_trunc('month', started_at)::DATE AS month,
+    CASE WHEN reason IS NULL AND json_type(body::JSON, '$.probability') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN CAST(json_extract(body::JSON, '$.probability') AS DOUBLE) END AS p
+  FROM ({CLASSIFIED_LOG_SQL})),
+b AS (
+  SELECT model_version, month, least(floor(p * 10) + 1, 10)::INT AS band, p, defaulted_within_90d AS label
+  FROM s JOIN score_requests USING (request_id) JOIN credit_labels USING (customer_id)
+  WHERE p BETWEEN 0 AND 1 AND defaulted_within_90d IN (0, 1))
+SELECT model_version, month, band, count(*)::BIGINT AS n, avg(p) AS mean_probability, avg(label) AS default_rate,
+  avg(label) - avg(p) AS gap
+FROM b GROUP BY ALL
+"""

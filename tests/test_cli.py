@@ -33,6 +33,10 @@ def test_csv_files_score_and_streams_that_go_on(spark, sf_small, scratch, capsys
     cli.main(["score", "--data", sf_small, "--models", f"{scratch}/models", "--version", "v1", "--out", f"{scratch}/s"])
     assert spark.read.parquet(f"{scratch}/s").filter("prediction in (0, 1)").count() > 0
 
+    cli.main(["activate", "--models", f"{scratch}/models", "--version", "v1"])
+    cli.main(["risk-report", "--data", sf_small, "--models", f"{scratch}/models", "--out", f"{scratch}/risk"])
+    assert spark.read.parquet(f"{scratch}/risk").count() == spark.read.parquet(f"{scratch}/s").count()
+
     landed = spark.read.parquet(f"{sf_small}/txn_landing.parquet")
     capsys.readouterr()
     counts = []
