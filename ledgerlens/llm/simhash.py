@@ -125,7 +125,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows whose doc_id is the smallest of its near-duplicate group, with their own columns."""
-    found = near_duplicates(docs, shingle, max_bits)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows whose doc_id is the smallest of its near-duplicate group, with their own columns.
+
+    Rows without a doc_id go. The ids to remove are fewer than those to keep; they are
+    stored first, so Spark knows their size and moves the texts only when they are many.
+    """
+    path = work_path(docs.sparkSession, "near-duplicates", fresh=True)
+    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
+    near_duplicates(docs, shingle, max_bits).groupBy("doc_id").agg(first).filter("NOT first").select("doc_id") \
+        .write.parquet(path)
+    return docs.filter("doc_id IS NOT NULL").join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti")
