@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.timefn import month_start
-from ledgerlens.operators.features import customer_features
+from ledgerlens.functions.timefn import month_start, whole_days
 from ledgerlens.operators.quantiles import exact_percentiles
 from ledgerlens.sources.schemas import CONTINUOUS_FEATURES, FEATURE_COLUMNS, LABEL
 
@@ -126,11 +125,13 @@ def amount_volatility(tx: DataFrame) -> DataFrame:
 
 def monthly_transaction_counts(tx: DataFrame) -> DataFrame:
     """Per customer and dated month, rows with an id; and the customer's count
-    per active month (txn_count / months_active)."""
-    dated = tx.filter(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull())
-    monthly = dated.groupBy("customer_id", month_start(F.col("txn_timestamp")).alias("month")) \
-        .agg(F.count("transaction_id").alias("n_txns"))
-    rate = customer_features(tx).select(
-        "customer_id", (F.col("txn_count") / F.col("months_active")).alias("txns_per_month"))
-    return monthly.join(rate, "customer_id", "left").select(
-        "customer_id", "month", "n_txns", "txns_per_month")
+    per active month. A customer's totals are taken from its months, not its rows."""
+    months = (tx.filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", month_start(F.col("txn_timestamp")).alias("month"))
+              .agg(F.count("transaction_id").alias("n_txns"), F.min("txn_timestamp").alias("_first"),
+                   F.max("txn_timestamp").alias("_last")))
+    customer = Window.partitionBy("customer_id")
+    days = whole_days(F.min("_first").over(customer), F.max("_last").over(customer)) + 1
+    rate = F.sum("n_txns").over(customer) / F.greatest(F.lit(1.0), days / F.lit(30.0))
+    return (months.withColumn("txns_per_month", rate).filter(F.col("month").isNotNull())
+            .select("customer_id", "month", "n_txns", "txns_per_month"))
