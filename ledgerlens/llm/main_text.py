@@ -177,48 +177,49 @@ class Page:
         return "\n".join(b for b in blocks if b)
 
 
-def find_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2) -> DataFrame:
-    """host and template: the hashes of subtrees that recur over the host's pages.
+def find_templates(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+    """host, source and template: which subtrees of a page recur over its host's pages.
 
-    A subtree counts when it is on at least ``min_pages`` different pages of the host and
-    on ``min_share`` of them; copies of a page count once. So a host's list is at most
-    1 / min_share times as long as a page's list of elements.
+    ``source`` is the hash of the page's html. A subtree counts when it is on at least
+    ``min_pages`` different pages of the host, however many the host has, since the
+    sections of a large site have their own menus and notices; copies of a page count
+    once. Each list has hashes of its own page only; pages without any have no row.
     """
-    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("subtree", pa.int64())])
+    spark = pages.sparkSession
+    schema = pa.schema([("host", pa.string()), ("source", pa.int64()), ("page", pa.int64()), ("subtree", pa.int64())])
 
     def subtrees(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for part in parts:
-                for host, source in zip(part.column(0).to_pylist(), part.column(1)):
-                    page = Page(source.as_py() or "")
-                    yield host, page.hashes[0], None
+                for host, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                    page = Page(text.as_py() or "")
                     for code in set(page.repeatable().values()):
-                        yield host, page.hashes[0], code
+                        yield host, source, page.hashes[0], code
 
         yield from batches(rows(), schema)
 
-    found = pages.select(host_of(F.col("url")).alias("host"), "html") \
-                 .mapInArrow(subtrees, "host string, page long, subtree long")
-    counts = found.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    path = work_path(pages.sparkSession, "subtree-counts", fresh=True)
-    counts.filter(F.col("subtree").isNull() | (F.col("n") >= min_pages)).write.parquet(path)
-    counts = pages.sparkSession.read.parquet(path)
-    whole = counts.filter("subtree IS NULL").select("host", F.col("n").alias("n_pages"))
-    return (counts.filter("subtree IS NOT NULL").join(whole, "host").filter(F.col("n") >= min_share * F.col("n_pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    path = work_path(spark, "subtrees", fresh=True)
+    (pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("source"), "html")
+     .mapInArrow(subtrees, "host string, source long, page long, subtree long").write.parquet(path))
+    found = spark.read.parquet(path)
+    path = work_path(spark, "common-subtrees", fresh=True)
+    (found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+     .filter(F.col("n") >= min_pages).select("host", "subtree").write.parquet(path))
+    return (found.join(spark.read.parquet(path), ["host", "subtree"])
+            .groupBy("host", "source").agg(F.collect_set("subtree").alias("template")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """page_id, url and text, for each row of page_id, url and html.
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined in page order by line feeds. A null html gives an empty text; pages
-    without a host share one list of templates; repeated rows are extracted alike; other
+    without a host count as one host; repeated rows are extracted alike; other
     columns are ignored.
     """
     spark = pages.sparkSession
     path = work_path(spark, "templates", fresh=True)
-    find_templates(pages, min_pages, min_share).write.parquet(path)
+    find_templates(pages, min_pages).write.parquet(path)
     templates = spark.read.parquet(path)  # its size is known now, so the pages move only if it is large
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
@@ -231,6 +232,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
 
         yield from batches(rows(), schema, lambda row: 64 + 2 * len(row[2]))
 
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"),
+                        F.xxhash64("html").alias("source"))
+    return (rows.join(templates, ["host", "source"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(extract, "page_id long, url string, text string"))

@@ -170,6 +170,15 @@ def test_parts_that_a_site_repeats_go(spark):
     assert texts[300] == "" and texts[301] == "x" and found.count() == len(rows)
 
 
+def test_a_section_of_a_large_site_has_its_own_template(spark):
+    page = "<div>%s</div><article><h1>Page %d</h1><p>Text of the page</p></article>"
+    rows = [(i, f"http://a.example/{i}", page % ("Menu of the shop" if i < 12 else f"Only here: {i}", i)) for i in range(200)]
+    rows += [(500 + i, f"http://b.example/{i}", page % ("Menu of the shop", i)) for i in range(3)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[5] == "Page 5\nText of the page" and texts[50] == "Only here: 50\nPage 50\nText of the page"
+    assert texts[501] == "Menu of the shop\nPage 1\nText of the page"
+
+
 def test_exponent_meets_its_target():
     tokens = np.array([1000.0, 100, 10])
     weights = temperature_weights(tokens, find_exponent(tokens, max_repeats=4))
