@@ -33,6 +33,7 @@ _BLOCK = frozenset(
     "thead tr ul caption option".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tbody thead tfoot tr figure figcaption".split())
 _BODY = frozenset(("html", "body", "article", "main"))
+_BODY_MARKS = frozenset(("article", "main", "h1"))
 # Elements that are never main text, and words in class, id or role that say the same of any element.
 _ASIDE = frozenset("script style template noscript svg math canvas object iframe nav footer aside form button select "
                    "textarea input dialog menu head title audio video noembed noframes search".split())
@@ -94,7 +95,7 @@ class Page:
         self.aside.append(self._is_aside(name, frozenset(re.findall(r"[a-z]+", words))))
         self.hashes.append(0)
         self.chars.append(0)
-        self.holds_body.append(name in ("article", "main", "h1"))
+        self.holds_body.append(name in _BODY_MARKS)
         self._parts.append([name.encode(), words.encode("utf-8", "replace")])
         self._stack.append(len(self.tags) - 1)
         if name in _VOID:
@@ -143,27 +144,44 @@ class Page:
             self._parts[i].append(text.encode("utf-8", "replace"))
             self.chars[i] += len(text)
 
-    def repeatable(self) -> dict[int, int]:
-        """Elements that may belong to a site's template, with their hashes.
+    def repeatable(self) -> dict[int, tuple[int, int]]:
+        """Elements that may belong to a site's template: their hashes, and what they are found beside.
 
-        Not among them: the article and what holds it, the paragraphs in it, and
-        anything that has half of the page's text, as on pages that are copies.
+        Not among them: the article and what holds it, and the paragraphs in it. Most
+        are found beside the page as a whole. One with half of the page's text may be
+        the body itself, on pages that are nearly copies; it is found beside the
+        articles and main headings around it, and without any it is left out.
         """
-        inside, lost, found = [False] * len(self.tags), [False] * len(self.tags), {}
+        inside, lost, found, large, bodies = [False] * len(self.tags), [False] * len(self.tags), {}, [], []
         for i in range(1, len(self.tags)):
             up, tag = self.parents[i], self.tags[i]
             lost[i] = lost[up] or self.aside[i]
             inside[i] = inside[up] or tag in ("article", "main")
-            if (not lost[i] and tag in _BLOCK and tag not in _BODY and self.chars[i] and not self.holds_body[i]
-                    and not (inside[i] and tag in _PROSE) and 2 * self.chars[i] < self.chars[0]):
-                found[i] = self.hashes[i]
+            if lost[i] or not self.chars[i]:
+                continue
+            if tag in _BODY_MARKS:
+                bodies.append(i)
+            if tag in _BLOCK and tag not in _BODY and not self.holds_body[i] and not (inside[i] and tag in _PROSE):
+                found[i] = self.hashes[i], self.hashes[0]
+                if 2 * self.chars[i] >= self.chars[0]:
+                    large.append(i)
+        for i in large:
+            around, up = set(), i
+            while up:
+                up = self.parents[up]
+                around.add(up)
+            beside = [self.hashes[j].to_bytes(8, "little", signed=True) for j in bodies if j not in around]
+            if beside:
+                found[i] = self.hashes[i], xxhash.xxh64_intdigest(b"".join(beside)) - (1 << 63)
+            else:
+                del found[i]
         return found
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The text of all elements but asides and those in the template, a line for each block."""
         gone = list(self.aside)
         if template:
-            for i, code in self.repeatable().items():
+            for i, (code, _) in self.repeatable().items():
                 gone[i] = gone[i] or code in template
         for i in range(1, len(gone)):
             gone[i] = gone[i] or gone[self.parents[i]]
@@ -186,24 +204,24 @@ def find_templates(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     once. Each list has hashes of its own page only; pages without any have no row.
     """
     spark = pages.sparkSession
-    schema = pa.schema([("host", pa.string()), ("source", pa.int64()), ("page", pa.int64()), ("subtree", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("source", pa.int64()), ("beside", pa.int64()), ("subtree", pa.int64())])
 
     def subtrees(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for part in parts:
                 for host, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
                     page = Page(text.as_py() or "")
-                    for code in set(page.repeatable().values()):
-                        yield host, source, page.hashes[0], code
+                    for code, beside in set(page.repeatable().values()):
+                        yield host, source, beside, code
 
         yield from batches(rows(), schema)
 
     path = work_path(spark, "subtrees", fresh=True)
     (pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("source"), "html")
-     .mapInArrow(subtrees, "host string, source long, page long, subtree long").write.parquet(path))
+     .mapInArrow(subtrees, "host string, source long, beside long, subtree long").write.parquet(path))
     found = spark.read.parquet(path)
     path = work_path(spark, "common-subtrees", fresh=True)
-    (found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    (found.select("host", "beside", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
      .filter(F.col("n") >= min_pages).select("host", "subtree").write.parquet(path))
     return (found.join(spark.read.parquet(path), ["host", "subtree"])
             .groupBy("host", "source").agg(F.collect_set("subtree").alias("template")))

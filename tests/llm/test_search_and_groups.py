@@ -179,6 +179,17 @@ def test_a_section_of_a_large_site_has_its_own_template(spark):
     assert texts[501] == "Menu of the shop\nPage 1\nText of the page"
 
 
+def test_a_repeated_notice_longer_than_the_article_goes(spark):
+    notice, same = "<div>%s</div>" % ("Our shop moves in May. " * 9), "<div>%s</div>" % ("The same long body. " * 9)
+    rows = [(i, "http://a.example/", f"<article><h1>News {i}</h1><p>Short</p></article>{notice}") for i in range(12)]
+    rows += [(100 + i, "http://b.example/", f"<h1>News {i}</h1><p>Short</p>{notice}") for i in range(12)]
+    rows += [(200 + i, "http://c.example/", f"<article><h1>One</h1>{same}<i>Seen {i} times</i></article>") for i in range(12)]
+    rows += [(300 + i, "http://d.example/", f"<header><h1>Site</h1></header>{same}<i>Seen {i} times</i>") for i in range(12)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "News 3\nShort" and texts[103].startswith("News 3") and "shop" not in texts[103]
+    assert "The same long body." in texts[203] and "The same long body." in texts[303]
+
+
 def test_exponent_meets_its_target():
     tokens = np.array([1000.0, 100, 10])
     weights = temperature_weights(tokens, find_exponent(tokens, max_repeats=4))
