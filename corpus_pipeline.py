@@ -36,8 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document at least once; those of small sources again, up to 1.5 times on average."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS).select(*docs.columns)
+    """Every document at least once; those of small sources again, up to 1.5 times on average.
+
+    Rows lie in training order, so packing finds the sources mixed and repeats far apart.
+    """
+    mixed = mix_sources(docs, max_repeats=MAX_REPEATS)
+    order = F.col("mix_place"), F.xxhash64("doc_id")  # a block's documents share a place; the hash divides them
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
