@@ -20,6 +20,10 @@ from ledgerlens.llm.simhash import keep_first_of_each_group
 from ledgerlens.session import work_path
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_good_documents(docs)
@@ -40,15 +44,14 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Rows lie in training order, so packing finds the sources mixed and repeats far apart.
     """
-    mixed = mix_sources(docs, max_repeats=MAX_REPEATS)
+    mixed = mix_sources(docs, _tokenizer(), max_repeats=MAX_REPEATS)
     order = F.col("mix_place"), F.xxhash64("doc_id")  # a block's documents share a place; the hash divides them
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of training sequences of 2,048 tokens, with their token ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, tokenizer, end_id=1, size=2048)
+    return pack_documents(docs, _tokenizer(), end_id=1, size=2048)
 
 
 STAGES = [

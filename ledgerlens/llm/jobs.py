@@ -45,7 +45,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a mixture reads, how often and when, with small sources read up to 1.5 times."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents"), max_repeats=MAX_REPEATS)
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), max_repeats=MAX_REPEATS)
     return mixed.select("doc_id", "source", "mix_copy", "mix_place")
 
 

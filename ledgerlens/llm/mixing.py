@@ -9,11 +9,17 @@ after epoch, until its token budget is used up.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.arrow import batches
+from ledgerlens.llm.words import read_spec, word_tokenizer
+
 BLOCKS = 256
 _SMALL_PLAN = 1000  # sources: a few MB; with more of them, Spark chooses how to join
 
@@ -69,20 +75,39 @@ def plan_blocks(blocks: np.ndarray, epochs: float, seed: int) -> tuple[list[int]
     return times, places
 
 
-def count_words(text: Column) -> Column:
-    """Words between white space; stands for tokens, to which it is in proportion."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def count_tokens(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """source, block and n: the tokens of all rows of source, block and text."""
+    spec = read_spec(tokenizer)
+    schema = pa.schema([("source", pa.string()), ("block", pa.int32()), ("n", pa.int64())])
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_tokenizer(spec).encode
+
+        def rows():
+            for part in parts:
+                found = Counter()
+                for source, block, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                    found[source, block] += len(encode(text.as_py() or "")) // 4
+                for (source, block), n in found.items():
+                    yield source, block, n
+
+        yield from batches(rows(), schema)
+
+    return (texts.select(F.col("source").cast("string").alias("source"), "block", "text")
+            .mapInArrow(count, "source string, block int, n long")
+            .groupBy("source", "block").agg(F.sum("n").alias("n")))
 
 
-def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy_bits: float | None = None,
+def mix_sources(docs: DataFrame, tokenizer: str, max_repeats: float | None = None, entropy_bits: float | None = None,
                 budget: int | None = None, seed: int = 0) -> DataFrame:
     """The rows of docs as often as the mixture reads them, with mix_copy and mix_place.
 
     ``mix_copy`` counts a row's readings from 1; ``mix_place`` (0 to 1) is when in the
-    run each is due, so sorting by it gives the training order. Without a ``budget`` (in
-    words) the least repeated source is read exactly once and every document stays; a
+    run each is due, so sorting by it gives the training order. Sources are measured in
+    tokens of the tokenizers JSON file at ``tokenizer``. Without a ``budget`` (in
+    tokens) the least repeated source is read exactly once and every document stays; a
     smaller budget leaves out whole blocks. A null source is a source of its own.
-    Documents go to blocks by a hash of doc_id; texts without words are read once.
+    Documents go to blocks by a hash of doc_id; empty texts are read once.
     Columns of docs that are named like the two new ones are replaced.
 
     The plan has 256 numbers for each source and is made on the driver; its size grows
@@ -90,8 +115,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy_bits:
     """
     spark = docs.sparkSession
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS)).cast("int")
-    sizes = (docs.select("source", block.alias("block"), (count_words(F.col("text"))).alias("n"))
-             .groupBy("source", "block").agg(F.sum("n").alias("n")).collect())
+    sizes = count_tokens(docs.select("source", block.alias("block"), "text"), tokenizer).collect()
     sources: dict[str | None, np.ndarray] = {}
     for row in sizes:
         sources.setdefault(row.source, np.zeros(BLOCKS))[row.block] = row.n
@@ -104,7 +128,8 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy_bits:
         for i, source in enumerate(filled):
             epochs = float(total * weights[i] / tokens[i])
             epochs = round(epochs) if math.isclose(epochs, round(epochs), rel_tol=1e-9) else epochs
-            plan.append((source, True, plan_blocks(sources[source], epochs, seed * 1_000_003 + i)[1]))
+            places = plan_blocks(sources[source], epochs, seed * 1_000_003 + i)[1]
+            plan.append((source, True, [p if n else [0.0] for p, n in zip(places, sources[source])]))
     plan = spark.createDataFrame(plan, "mix_source string, mix_known boolean, mix_places array<array<double>>")
     if len(filled) <= _SMALL_PLAN:
         plan = F.broadcast(plan)
@@ -112,7 +137,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = None, entropy_bits:
     own = [c for c in docs.columns if c.lower() not in ("mix_copy", "mix_place")]
     once = F.array(F.lit(0.0))
     places = F.get("mix_places", block)
-    due = F.when(F.col("mix_known").isNull() | (count_words(F.col("text")) == 0), once).otherwise(places)
+    due = F.when(F.col("mix_known").isNull() | (F.coalesce("text", F.lit("")) == ""), once).otherwise(places)
     joined = docs.select(*own).join(plan, docs["source"].cast("string").eqNullSafe(plan["mix_source"]), "left")
     return (joined.select(*own, F.posexplode(due).alias("mix_copy", "mix_place"))
             .withColumn("mix_copy", F.col("mix_copy") + 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -17,6 +18,8 @@ from ledgerlens.llm.passages import _compare_neighbours, shared_passages
 from ledgerlens.llm.simhash import fingerprint, keep_first_of_each_group, link_fingerprints, near_duplicates
 from ledgerlens.llm.topk import top_k
 
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -190,6 +193,14 @@ def test_a_repeated_notice_longer_than_the_article_goes(spark):
     assert "The same long body." in texts[203] and "The same long body." in texts[303]
 
 
+def test_sources_without_white_space_count_by_their_tokens(spark):
+    rows = [(i, "spaced", "a b c d e f g h i j") for i in range(2000)] + [(5000 + i, "unbroken", "日本語テキスト" * 5) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mix_sources(docs, TOKENIZER, max_repeats=4)
+    got = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert got["unbroken"] == 2000 and got["spaced"] > 2500  # the unbroken texts have more tokens, so the others repeat
+
+
 def test_exponent_meets_its_target():
     tokens = np.array([1000.0, 100, 10])
     weights = temperature_weights(tokens, find_exponent(tokens, max_repeats=4))
@@ -204,7 +215,7 @@ def test_mixture_keeps_every_document_and_its_weights(spark, odd_docs, no_docs):
     sizes = {"big": 6000, "mid": 1500, "small": 600, None: 600}
     rows = [(f"{s}{i}", s, "a b c d e") for s, n in sizes.items() for i in range(n)] + [("e", "empty", ""), ("n", "big", None)]
     docs = spark.createDataFrame(rows, "doc_id string, source string, text string").withColumn("mix_place", F.lit("own"))
-    mixed = mix_sources(docs, max_repeats=2.5)
+    mixed = mix_sources(docs, TOKENIZER, max_repeats=2.5)
     got = {r.source: r.n for r in mixed.groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert mixed.select("doc_id").distinct().count() == len(rows)
     tokens = np.array(list(sizes.values()), float)
@@ -213,7 +224,7 @@ def test_mixture_keeps_every_document_and_its_weights(spark, odd_docs, no_docs):
         assert got[source] == pytest.approx(6000 * weight / weights[0], rel=0.02)
     last = mixed.agg(F.min("mix_place"), F.max("mix_place")).first()
     assert last[0] >= 0 and last[1] <= 1.01
-    half = mix_sources(docs, max_repeats=2.5, budget=15_000).filter("text > ''").count() * 5
+    half = mix_sources(docs, TOKENIZER, max_repeats=2.5, budget=15_000).filter("text > ''").count() * 5
     assert half == pytest.approx(15_000, rel=0.05)
-    assert mix_sources(odd_docs, max_repeats=1.5).select("doc_id").distinct().count() == odd_docs.count()
-    assert mix_sources(no_docs, max_repeats=1.5).count() == 0
+    assert mix_sources(odd_docs, TOKENIZER, max_repeats=1.5).select("doc_id").distinct().count() == odd_docs.count()
+    assert mix_sources(no_docs, TOKENIZER, max_repeats=1.5).count() == 0
