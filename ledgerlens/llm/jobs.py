@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (line_dedup, main_text, mixing, packing, passages, quality, simhash, token_shards, topk,
-                            url_rules)
+from ledgerlens.llm import (hard_negatives as negatives, licenses, line_dedup, main_text, mixing, packing, passages,
+                            phrases, quality, simhash, token_shards, topk, url_rules)
 from ledgerlens.session import work_path
 
 MAX_REPEATS = 1.5
@@ -49,11 +49,16 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "source", "mix_copy", "mix_place")
 
 
+def _whole_vectors(embeddings: DataFrame, scale: int, *columns: str) -> DataFrame:
+    """id, vector and more columns: components times scale, rounded down, where all are finite."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    return embeddings.filter(finite).select(F.col("vec_id").alias("id"), *columns, whole.alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 rows of highest integer inner product for every hundredth embedding."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    vectors = _table(spark, folder, "embeddings").filter(finite).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    vectors = _whole_vectors(_table(spark, folder, "embeddings"), 1024)
     found = topk.top_k(vectors.filter("id % 100 = 0"), vectors, k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -92,3 +97,19 @@ def pack_training_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens."""
     found = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, size=2048)
     return found.select("doc_id", "start", "length", _crc32("ids"), "doc_tokens", "sequence_id", "offset")
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest positives of every fiftieth embedding."""
+    vectors = _whole_vectors(embeddings, 256, "label")
+    return negatives.mine_hard_negatives(vectors.filter("id % 50 = 0"), vectors)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license terms every document names, and how sure that is."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
