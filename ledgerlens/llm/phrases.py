@@ -5,10 +5,11 @@ null after the end of its piece of text. A Spark ROLLUP over those columns sums
 window counts to the counts of all shorter phrases, so no phrase length needs a pass
 or an explosion of its own.
 
-No phrase is more frequent than a pair of neighbours in it. A first pass counts pairs
-by hash, and a bitmap of the frequent ones, of fixed size, ends each window before its
-first rare pair. Most windows are then single words, which keeps the exchange small. A
-full or colliding bitmap only leaves longer windows, never wrong counts.
+No phrase is more frequent than a part of it. Two passes count hashes, of words and
+pairs first, then of longer phrases whose pairs are frequent. A bitmap of the frequent
+ones, of fixed size, ends each window before it becomes rare, so rare windows are never
+exchanged as text. A full or colliding bitmap only leaves longer windows, never wrong
+counts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ from ledgerlens.session import work_path
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_ENDS))
-_BITS = 1 << 27  # the bitmap of frequent pairs: 16 MB, whatever the input
+_BITS = 1 << 27  # the bitmap of frequent phrases: 16 MB, whatever the input
+_CODE_BITS = 40  # short codes compress better; equal ones only add to each other's count
+_MOST_WORDS = 9  # in a phrase
 _BYTES_AT_ONCE = 16_000_000
 _SALTS = 256
 
@@ -35,19 +39,34 @@ class _Words:
     """The words of some texts: their numbers in text order, with 0 where a piece ends."""
 
     def __init__(self, lang: str, texts: list[bytes]):
-        found = pc.split_pattern(pa.array([b"\n".join(texts).replace(b"\n", b" \n "), b" \n "], pa.binary()), " ").flatten()
+        found = pc.split_pattern(pa.array([b"\n".join(texts).replace(b"\n", b" \n "), b" \n " * _MOST_WORDS], pa.binary()), " ").flatten()
         found = found.filter(pc.not_equal(found, pa.scalar(b"", pa.binary()))).dictionary_encode()
         numbers, end = found.indices.to_numpy(), found.dictionary.index(pa.scalar(b"\n", pa.binary())).as_py()
         self.lang, self.spelt = lang, found.dictionary
         self.numbers = np.where(numbers == end, 0, numbers + 1)
 
-    def pair_codes(self) -> np.ndarray:
-        """A hash for each word and its next one."""
-        hashes = np.array([0, *map(xxhash.xxh64_intdigest, self.spelt.to_pylist())], np.uint64)[self.numbers]
+        self._hashes = np.array([0, *map(xxhash.xxh64_intdigest, self.spelt.to_pylist())], np.uint64)[self.numbers]
+
+    def codes(self, size: int) -> np.ndarray:
+        """A hash for the words from each place on that are ``size`` in number."""
         with np.errstate(over="ignore"):
-            code = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-            code = (code ^ np.uint64(xxhash.xxh64_intdigest(self.lang))) * np.uint64(0xBF58476D1CE4E5B9)
-            return code ^ (code >> np.uint64(32))
+            code, n = np.full(1, xxhash.xxh64_intdigest(self.lang), np.uint64), len(self.numbers) - size + 1
+            for i in range(size):
+                code = (code ^ self._hashes[i:i + n]) * np.uint64(0xBF58476D1CE4E5B9)
+                code = code ^ (code >> np.uint64(31))
+            return code >> np.uint64(64 - _CODE_BITS)
+
+    def whole(self, size: int) -> np.ndarray:
+        """Whether so many words follow each other from a place on."""
+        found = self.numbers > 0
+        for i in range(1, size):
+            found = found[:-1] & (self.numbers[i:] > 0)
+        return found
+
+
+def _has_bit(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    places = codes & np.uint64(8 * len(bitmap) - 1)
+    return bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
@@ -74,16 +93,24 @@ def _read_words(parts: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     yield from (_Words(*item) for item in held.items())
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap of pair hashes in which every pair found ``min_count`` times or more has its bit."""
-    def pairs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent(texts: DataFrame, sizes: range, min_count: int, pairs: Broadcast | None = None) -> np.ndarray:
+    """A bitmap with the bits of all phrases of some sizes found ``min_count`` times or more.
+
+    Where the bits of frequent ``pairs`` are known, phrases with other pairs are not counted.
+    """
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read_words(parts):
-            codes = words.pair_codes()[(words.numbers[:-1] > 0) & (words.numbers[1:] > 0)]
-            codes, n = np.unique(codes, return_counts=True)
+            near, found = _has_bit(pairs.value, words.codes(2)) if pairs else None, []
+            for size in sizes:
+                counts = words.whole(size)
+                for i in range(size - 1 if pairs else 0):
+                    counts &= near[i:i + len(counts)]
+                found.append(words.codes(size)[counts])
+            codes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
     place = F.pmod("code", F.lit(_BITS)) + 1
-    found = (texts.mapInArrow(pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    found = (texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= min_count)
              .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
              .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
@@ -94,19 +121,23 @@ def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """lang, w1 to w<longest> and n: windows as long as their pairs of neighbours may be frequent."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, min_count))
-    names = [f"w{i + 1}" for i in range(longest)]
+    """lang, w1 to w<longest> and n: windows as long as they may be frequent.
+
+    Rare words have a window without any word, for the number of words.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+    bits = _frequent(texts, range(1, 3), min_count)
+    if longest > 2:
+        bits |= _frequent(texts, range(3, longest + 1), min_count, share(bits))
+    bitmap, names = share(bits), [f"w{i + 1}" for i in range(longest)]
 
     def windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read_words(parts):
-            numbers, places = words.numbers, words.pair_codes() & np.uint64(_BITS - 1)
-            joined = (bitmap.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            joined &= numbers[1:] > 0
-            columns, goes_on = [numbers], np.ones(len(numbers), bool)
-            for i in range(1, longest):  # the word i places on leads the window's column i + 1
-                goes_on = goes_on & np.append(joined[i - 1:], np.zeros(i, bool))[:len(numbers)]
-                columns.append(np.where(goes_on, np.append(numbers[i:], np.zeros(i, np.int32))[:len(numbers)], 0))
+            numbers, columns = words.numbers, []
+            goes_on = np.ones(len(numbers), bool)
+            for i in range(longest):  # the word i places on leads the window's column i + 1
+                goes_on = goes_on[:len(numbers) - i] & words.whole(i + 1) & _has_bit(bitmap.value, words.codes(i + 1))
+                columns.append(np.append(np.where(goes_on, numbers[i:], 0), np.zeros(i, numbers.dtype)))
             table = pa.table([pa.array(c[numbers > 0]) for c in columns], names)
             table = table.group_by(names).aggregate([([], "count_all")]).combine_chunks()
             for batch in table.to_batches(max_chunksize=100_000):
@@ -164,6 +195,8 @@ def mine_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, top: in
     Null texts count as empty, a null language is ``und``, repeated rows count each time,
     an empty table gives no rows, and other columns are ignored.
     """
+    if not 2 <= longest <= _MOST_WORDS:
+        raise ValueError(f"longest must be between 2 and {_MOST_WORDS}")
     counted, totals = count_phrases(docs, longest, min_count)
     part = counted.select("lang", _joined(F.col("words")).alias("phrase"), "n")
     phrases = counted.filter(F.size("words") > 1).withColumn("phrase", _joined(F.col("words"))).withColumnRenamed("n", "a")
