@@ -201,6 +201,20 @@ def customer_features(tx: DataFrame, recent_days: int = 30,
     return derive_features(totals, F.col("ref_ts"), F.col("first_ts"), min_salary_ratio)
 
 
+def features_of_partials(partials: DataFrame, bounds: DataFrame, credits: DataFrame, recent_days: int = 30) -> DataFrame:
+    """``customer_id`` and the eleven training features from stored month partials.
+
+    ``bounds`` is the row of the dataset's time bounds; ``credits`` holds at least the
+    credits of the last ``recent_days`` before its latest time.
+    """
+    bounds = F.broadcast(bounds.select("first_ts", "ref_ts"))
+    recent = (credits.filter(F.col("customer_id").isNotNull() & (F.col("amount") > 0)).crossJoin(bounds)
+              .filter(F.col("txn_timestamp") >= minus_days(F.col("ref_ts"), recent_days))
+              .groupBy("customer_id").agg(F.sum("amount").alias("recent_credit")))
+    totals = customer_totals(partials, ["customer_id"]).join(recent, "customer_id", "left").crossJoin(bounds)
+    return derive_features(totals, F.col("ref_ts"), F.col("first_ts")).select("customer_id", *FEATURE_COLUMNS)
+
+
 def training_features(tx: DataFrame) -> DataFrame:
     """``customer_id`` and the eleven training features, in order."""
     return customer_features(tx).select("customer_id", *FEATURE_COLUMNS)

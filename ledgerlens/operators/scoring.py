@@ -109,6 +109,26 @@ def score_customers(tx: DataFrame, model: LogisticModel | None) -> DataFrame:
         "prediction", classify(F.col("probability"), model.threshold))
 
 
+def score_changes(before: DataFrame, after: DataFrame, model: LogisticModel | None) -> DataFrame:
+    """Customers whose model inputs differ between two tables of them, with both scores.
+
+    ``change`` is new, gone or changed; two nulls are equal; the score of a side without
+    the customer is null.
+    """
+    model = require_model(model)
+
+    def side(inputs: DataFrame, name: str) -> DataFrame:
+        p = logistic_probability([F.col(c) for c in MODEL_INPUTS], model)
+        return inputs.select("customer_id", F.struct(*MODEL_INPUTS).alias(f"inputs_{name}"), p.alias(f"probability_{name}")) \
+            .withColumn(f"prediction_{name}", classify(F.col(f"probability_{name}"), model.threshold))
+
+    old, new = F.col("inputs_before"), F.col("inputs_after")
+    change = F.when(old.isNull(), "new").when(new.isNull(), "gone").otherwise("changed")
+    return (side(before, "before").join(side(after, "after"), "customer_id", "full").filter(~old.eqNullSafe(new))
+            .select("customer_id", change.alias("change"), "probability_before", "prediction_before",
+                    "probability_after", "prediction_after"))
+
+
 def payload_feature_skew(validated: DataFrame, built: DataFrame) -> DataFrame:
     """Each valid request against the inputs built from its customer's transactions.
 

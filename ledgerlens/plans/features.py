@@ -21,7 +21,12 @@ def training_set(tx: DataFrame, labels: DataFrame) -> DataFrame:
     already partitioned by customer, so only the labels move for the join;
     adaptive execution broadcasts them instead when their measured size is small.
     """
-    return (feat.training_features(tx)
+    return label_features(feat.training_features(tx), labels)
+
+
+def label_features(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Feature rows with their customers' labels, as the training set has them."""
+    return (features
             .join(labels.filter(F.col("customer_id").isNotNull())
                   .select("customer_id", "defaulted_within_90d"), "customer_id", "left")
             .select(*TRAINING_COLUMNS))

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import corrections as CO
 from ledgerlens.operators import merge as MG
 from ledgerlens.operators import quality as Q
-from ledgerlens.plans.features import training_set
+from ledgerlens.operators import scoring as SC
+from ledgerlens.operators.features import MONTH, feature_rows, features_of_partials, month_partials, time_bounds
+from ledgerlens.operators.scoring import LogisticModel
+from ledgerlens.plans.features import label_features, training_set
 from ledgerlens.session import work_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.schemas import (BANK_TXNS, CREDIT_LABELS, TRAINING_COLUMNS, TXN_LANDING,
                                         TXN_TEXT_COLUMNS)
-from ledgerlens.sources.sinks import write_table
+from ledgerlens.sources.sinks import write_and_reload, write_table
 from ledgerlens.streaming.jobs import ingest_landing
 
 
@@ -45,31 +50,124 @@ def upsert_landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                      f"{root}/quarantine")
 
 
+class PostedMonths:
+    """A posted table below a job's lasting folder, stored by month and corrected by landed lines.
+
+    A run writes only the months that its lines touch, into a folder of its own. The
+    manifest's last row says which run's folder holds each month. A run that stops before
+    its row leaves files that nobody reads, and is done again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, posted_path: str):
+        self._spark, self._root, self.folder = spark, root, None
+        runs = _manifest(spark, root)
+        last = runs.orderBy(F.desc("n_lines"), F.desc("finished_at")).first() if runs is not None else None
+        self.n_lines, self.months = (last.n_lines, last.months) if last else (-1, {})
+        if last:
+            self.folder = last.folder
+        else:
+            posted = tables.conform(spark.read.parquet(posted_path), BANK_TXNS)
+            self._write("bank_txns", posted, "txn_timestamp", f"run={uuid.uuid4().hex}")
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The posted rows, of some months or of all."""
+        paths = [f"{self._root}/bank_txns/{self.months[m]}/{PART}={m}" for m in (self.months if months is None else months)
+                 if m in self.months]
+        return self._spark.read.schema(BANK_TXNS).parquet(*paths) if paths else self._spark.createDataFrame([], BANK_TXNS)
+
+    def _write(self, name: str, rows: DataFrame, time: str, folder: str) -> None:
+        path = f"{self._root}/{name}/{folder}"
+        order = PART, "transaction_id"  # a month's rows go to neighbouring tasks, so each writes few files
+        (rows.withColumn(PART, CO.month_name(F.col(time))).repartitionByRange(*order)
+         .write.partitionBy(PART).parquet(path))
+        try:
+            written = self._spark.read.parquet(path).select(F.col(PART).cast("string")).distinct().collect()
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no rows, no files
+                raise
+            written = []
+        self.months = self.months | {row[0]: folder for row in written}
+
+    def correct(self, good: DataFrame, now: dt.datetime) -> DataFrame:
+        """Merges lines by transaction_id; returns the customers' months that this changed, as stored."""
+        self.folder = f"run={uuid.uuid4().hex}"
+        before, stored = self.read(), lambda name, rows: write_and_reload(self._spark, rows, f"{self._root}/{name}/{self.folder}")
+        changed = stored("changed_lines", CO.changed_lines(before, MG.latest_per_id(good)))
+        cells = stored("touched_cells", CO.touched_cells(before, changed))
+        touched = [r[0] for r in cells.select(MONTH).distinct().collect()]  # calendar months
+        if touched:
+            rows = MG.upsert(self.read(touched), changed, now)
+            self.months = {m: folder for m, folder in self.months.items() if m not in touched}
+            self._write("bank_txns", rows, "txn_timestamp", self.folder)
+        return cells
+
+    def finish(self, n_lines: int, now: dt.datetime) -> None:
+        self._spark.createDataFrame([(n_lines, self.folder, now, self.months)],
+                                    "n_lines bigint, folder string, finished_at timestamp_ntz, months map<string,string>") \
+            .write.mode("append").parquet(f"{self._root}/manifest")
+
+
+PART = "part"
+
+
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def refresh_to(spark: SparkSession, posted_path: str, landing_path: str, labels_path: str, root: str) -> DataFrame:
     """Take the landed files that no earlier run finished and bring the training set up to date.
 
     ``root`` is the job's lasting folder. ``lines`` below it holds every line taken so far
-    and the quarantine. Each run corrects the posted transactions by all good lines, so
-    the order of arrival does not matter, and writes them and the training set to a folder
-    of its own, which its manifest row names. A run that stops before that row is done
-    again; one without new good lines returns the last training set.
+    and the quarantine. The greatest line of each transaction_id counts, so the order of
+    arrival does not matter. Only the months that new lines touch are written again, and
+    only the touched customers' features of those months are computed again; the other
+    month partials are those of the run before. A run without new good lines returns the
+    last training set.
     """
     good = ingest_landing(spark, landing_path, f"{root}/lines")
     n_lines = good.count()
-    runs = _manifest(spark, root)
-    last = runs.orderBy(F.desc("n_lines")).first() if runs is not None else None
-    folder = last.folder if last else None
-    if last is None or last.n_lines < n_lines:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        folder = f"run={uuid.uuid4().hex}"
-        posted = tables.conform(spark.read.parquet(posted_path), BANK_TXNS)
-        write_table(MG.upsert(posted, good, now), f"{root}/bank_txns/{folder}")
-        posted = spark.read.parquet(f"{root}/bank_txns/{folder}")
+    posted = PostedMonths(spark, root, posted_path)
+    if posted.n_lines < n_lines:
+        now, previous = _utc_now(), posted.folder
+        partials = (spark.read.parquet(f"{root}/partials/{previous}") if previous
+                    else month_partials(feature_rows(posted.read()), ["customer_id"]))
+        cells = posted.correct(good, now)
+        months = [r[0] for r in cells.select(MONTH).distinct().collect()]
+        partials = write_and_reload(spark, CO.corrected_partials(partials, posted.read(months), cells),
+                                    f"{root}/partials/{posted.folder}")
+        bounds = write_and_reload(spark, time_bounds(posted.read()), f"{root}/bounds/{posted.folder}")
+        latest = bounds.first().ref_ts
+        recent = [m for m in posted.months if latest and m != CO.UNDATED and m >= f"{latest - dt.timedelta(31):%Y-%m-01}"]
         labels = tables.conform(spark.read.parquet(labels_path), CREDIT_LABELS)
-        write_table(training_set(posted, labels), f"{root}/training_set/{folder}")
-        spark.createDataFrame([(n_lines, folder, now)], "n_lines bigint, folder string, finished_at timestamp_ntz") \
-            .write.mode("append").parquet(f"{root}/manifest")
-    return spark.read.parquet(f"{root}/training_set/{folder}").select(*TRAINING_COLUMNS)
+        write_table(label_features(features_of_partials(partials, bounds, posted.read(recent)), labels),
+                    f"{root}/training_set/{posted.folder}")
+        posted.finish(n_lines, now)
+    return spark.read.parquet(f"{root}/training_set/{posted.folder}").select(*TRAINING_COLUMNS)
+
+
+def rescore_to(spark: SparkSession, posted_path: str, landing_path: str, root: str, model: LogisticModel | None) -> DataFrame:
+    """Take new landed files and rescore the customers whose model inputs they changed.
+
+    Returns those customers with their score before and after. The scores of all customers
+    are kept below ``root`` and updated by these rows. Inputs are built, on both sides, only
+    for customers with a replaced or added transaction: those of the others cannot change.
+    """
+    model = SC.require_model(model)
+    good = ingest_landing(spark, landing_path, f"{root}/lines")
+    n_lines = good.count()
+    posted = PostedMonths(spark, root, posted_path)
+    if posted.n_lines == n_lines:
+        return spark.read.parquet(f"{root}/changes/{posted.folder}").limit(0)
+    now, previous, before = _utc_now(), posted.folder, posted.read()
+    scores = spark.read.parquet(f"{root}/scores/{previous}") if previous else SC.score_customers(before, model)
+    customers = posted.correct(good, now).select("customer_id").distinct()
+    inputs = [SC.model_input_features(tx.join(customers, "customer_id", "left_semi")) for tx in (before, posted.read())]
+    changes = write_and_reload(spark, SC.score_changes(*inputs, model), f"{root}/changes/{posted.folder}")
+    after = changes.filter("change <> 'gone'").select(
+        "customer_id", F.col("probability_after").alias("probability"), F.col("prediction_after").alias("prediction"))
+    write_table(scores.join(changes, "customer_id", "left_anti").unionByName(after), f"{root}/scores/{posted.folder}")
+    posted.finish(n_lines, now)
+    return changes
 
 
 def refresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import served_models as SM
 from ledgerlens.operators import service as SV
+from ledgerlens.session import work_path
 from ledgerlens.sources import tables
+from ledgerlens.sources.sinks import write_and_reload
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,25 @@ def served_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                                        tables.read_credit_labels(spark, data_dir))
 
 
+def compare_served_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one served model version is better than another, or the difference may be chance."""
+    return SM.compare_model_versions(tables.read_request_log(spark, data_dir),
+                                     tables.read_score_requests(spark, data_dir),
+                                     tables.read_credit_labels(spark, data_dir))
+
+
+def recalibrate_to(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Learn a correction for each model version, save it at ``output_path`` and apply it to all served scores."""
+    log = tables.read_request_log(spark, data_dir)
+    scores = SM.labelled_scores(log, tables.read_score_requests(spark, data_dir), tables.read_credit_labels(spark, data_dir))
+    corrections = write_and_reload(spark, SM.fit_corrections(scores.filter("probability BETWEEN 0 AND 1")), output_path)
+    return SM.apply_corrections(SM.served_probabilities(log), corrections)
+
+
+def recalibrate_served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recalibrate_to(spark, data_dir, work_path(spark, "corrections", fresh=True))
+
+
 # Reference SQL (DuckDB) for the strict and lenient response rules. JSON types
 # come from DuckDB's json_type; the checks run in the same order.
 CLASSIFIED_LOG_SQL = r"""

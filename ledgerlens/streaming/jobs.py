@@ -229,15 +229,7 @@ def features_from_state(spark: SparkSession, root: str, recent_days: int = 30,
     partials = _partials_upto(spark, root, done, compact_every)
     bounds = spark.read.schema(BOUNDS).parquet(batch_path(f"{root}/bounds", done))
     credits = spark.read.schema(CREDITS).parquet(batch_path(f"{root}/credits", done))
-    recent = (credits.crossJoin(F.broadcast(bounds))
-              .filter(F.col("txn_timestamp") >= minus_days(F.col("ref_ts"), recent_days))
-              .groupBy("customer_id").agg(F.sum("amount").alias("recent_credit")))
-    merged = feat.merge_month_partials(partials, ["customer_id"])
-    totals = (feat.customer_totals(merged, ["customer_id"])
-              .join(recent, "customer_id", "left").crossJoin(F.broadcast(bounds)))
-    return feat.derive_features(totals, F.col("ref_ts"), F.col("first_ts")).select(
-        "customer_id", *FEATURE_COLUMNS)
-
+    return feat.features_of_partials(feat.merge_month_partials(partials, ["customer_id"]), bounds, credits, recent_days)
 
 
 SERVICE_LEVELS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),

@@ -47,7 +47,7 @@ def _key(row):
             return (1, float(v), "")
         if isinstance(v, (int, float, Decimal)):
             return (1, round(float(v), 6), "")
-        return (2, 0.0, str(v)[:26])
+        return (2, 0.0, v if isinstance(v, str) else str(v)[:26])
     return tuple(one(v) for v in row)
 
 

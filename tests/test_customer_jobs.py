@@ -71,7 +71,7 @@ def test_refresh_over_several_runs_equals_one_merge(spark, sf_small, scratch, mo
         lines.filter(F.pmod(F.col("line_no"), F.lit(3)) == part).write.mode("append").parquet(landed)
         if part == 0:  # this run stops before its end; the next one takes its lines too
             with monkeypatch.context() as m:
-                m.setattr(landing, "training_set", lambda *a: 1 / 0)
+                m.setattr(landing, "label_features", lambda *a: 1 / 0)
                 with pytest.raises(ZeroDivisionError):
                     run()
         else:
