@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -43,6 +44,15 @@ _ASIDE_WORDS = frozenset(
     "breadcrumbs footer comment comments disqus respond reply replies related recommended share sharing social newsletter "
     "subscribe subscription signup login search toolbar pagination pager widget widgets complementary contentinfo skip".split())
 _TOP_WORDS = frozenset("header masthead topbar".split())
+# Beside an aside word in a class name, these say that the element lies next to the aside, or how it is laid out.
+_WRAPPER_WORDS = frozenset("has no not with without layout wrapper page content main".split())
+
+
+@lru_cache(maxsize=10_000)
+def _name_words(names: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The words in class names and the like, but for names of wrappers; and those of names of one word."""
+    parts = [frozenset(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return frozenset().union(*(p for p in parts if not p & _WRAPPER_WORDS)), frozenset().union(*(p for p in parts if len(p) == 1))
 
 
 class Page:
@@ -60,6 +70,7 @@ class Page:
         self._read(source)
         while self._stack:
             self._close()
+        self._free_body()
 
     def _read(self, source: str) -> None:
         at, n = 0, len(source)
@@ -92,7 +103,7 @@ class Page:
         words = " ".join(m[1] for m in _NAMES.finditer(attributes)).lower()
         self.tags.append(name)
         self.parents.append(self._stack[-1])
-        self.aside.append(self._is_aside(name, frozenset(re.findall(r"[a-z]+", words))))
+        self.aside.append(self._is_aside(name, *_name_words(words)))
         self.hashes.append(0)
         self.chars.append(0)
         self.holds_body.append(name in _BODY_MARKS)
@@ -101,17 +112,41 @@ class Page:
         if name in _VOID:
             self._close()
 
-    def _is_aside(self, name: str, words: frozenset[str]) -> bool:
+    def _is_aside(self, name: str, words: frozenset[str], single: frozenset[str]) -> bool:
         if name in ("html", "body", "main"):
             return False
-        if name in _ASIDE or "hidden" in words:
+        if name in _ASIDE or "hidden" in single:
             return True
         if name == "article":
             return bool(words & {"comment", "comments", "reply"})
         if name == "header" or words & _TOP_WORDS:  # inside an article, it holds the article's title
             return not any(self.tags[i] in ("article", "main") for i in self._stack)
+        if (name in _PROSE or name == "section") and any(self.tags[i] in ("article", "main") for i in self._stack):
+            words = single  # a "share-price" in an article is no button for sharing
         return bool(words & _ASIDE_WORDS)
 
+    def _free_body(self) -> None:
+        """Makes the wrappers of the article plain containers, where they would take all of it away."""
+        lost = [False] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            lost[i] = lost[self.parents[i]] or self.aside[i]
+        for marks in (("article", "main"), ("h1",)):
+            bodies = [i for i in range(1, len(self.tags)) if self.tags[i] in marks and not self.aside[i]]
+            if bodies:
+                if all(lost[i] for i in bodies):
+                    i = max(bodies, key=lambda i: self.chars[i])
+                    if all(self.tags[j] == "form" or self.tags[j] not in _ASIDE for j in self._above(i)):
+                        for j in self._above(i):
+                            self.aside[j] = False
+                return
+
+    def _above(self, i: int) -> list[int]:
+        found = []
+        while i:
+            i = self.parents[i]
+            found.append(i)
+        return found
+
     def _end_implied(self, name: str) -> None:
         """A new block ends an open paragraph or item that no other container holds."""
         for i in reversed(self._stack):
