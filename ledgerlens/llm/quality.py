@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _WINDOW = 8
+LISTED_LANGUAGES = ("en", "de", "fr", "es")
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -36,6 +37,7 @@ class Rule:
     whole: str
     least: float = 0.0
     most: float = float("inf")
+    languages: tuple[str, ...] = ()  # all, unless some are named
 
 
 # Measures are those of measure_text. All bounds are inclusive.
@@ -43,7 +45,7 @@ RULES = (
     Rule("mean word length", "word_chars", "n_words", least=2, most=15),
     Rule("symbols per word", "n_symbols", "n_words", most=0.1),
     Rule("exclamation marks per word", "n_exclamations", "n_words", most=0.5),
-    Rule("stop words", "n_stop_words", "n_words", least=0.05),
+    Rule("stop words", "n_stop_words", "n_words", least=0.05, languages=LISTED_LANGUAGES),
     Rule("repeated lines", "n_dup_lines", "n_lines", most=0.6),
     Rule("bullet lines", "n_bullet_lines", "n_lines", most=0.9),
     Rule("cut-off lines", "n_cut_lines", "n_lines", most=0.3),
@@ -118,15 +120,25 @@ def is_base_failed(measures: Column) -> Column:
     return (measures["n_words"] < 20) | (100 * measures["n_repeat_words"] > 30 * measures["n_words"])
 
 
-def passes_rules(measures: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The conjunction of a table of rules; ratios over zero pass."""
+def _language(docs: DataFrame) -> Column:
+    """The language that docs state, without its region; null where they state none."""
+    if "lang" not in docs.columns:
+        return F.lit(None).cast("string")
+    return F.lower(F.substring_index(F.translate(docs["lang"].cast("string"), "_", "-"), "-", 1))
+
+
+def passes_rules(measures: Column, language: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The conjunction of a table of rules; ratios over zero pass, and so do languages that a rule does not name."""
     verdict = F.lit(True)
     for rule in rules:
-        part, whole = measures[rule.part].cast("double"), measures[rule.whole]
+        part, whole, passed = measures[rule.part].cast("double"), measures[rule.whole], F.lit(True)
         if rule.least > 0:
-            verdict = verdict & (part >= rule.least * whole)
+            passed = passed & (part >= rule.least * whole)
         if rule.most != float("inf"):
-            verdict = verdict & (part <= rule.most * whole)
+            passed = passed & (part <= rule.most * whole)
+        if rule.languages:
+            passed = passed | ~F.coalesce(language.isin(*rule.languages), F.lit(False))
+        verdict = verdict & passed
     return verdict
 
 
@@ -134,14 +146,15 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     """doc_id, every measure, base_failed and kept, for each row of doc_id and text.
 
     Null and empty texts have no words, so they fail the base rule; repeated rows are
-    judged alike; an empty table gives no rows; other columns are ignored.
+    judged alike; an empty table gives no rows. A ``lang`` column, if there is one, says
+    which rules hold for a text; other columns are ignored.
     """
-    measured = docs.select("doc_id", measure_text(F.col("text")).alias("m"))
+    measured = docs.select("doc_id", measure_text(F.col("text")).alias("m"), _language(docs).alias("language"))
     return measured.select("doc_id", "m.*", is_base_failed(F.col("m")).alias("base_failed"),
-                           (~is_base_failed(F.col("m")) & passes_rules(F.col("m"), rules)).alias("kept"))
+                           (~is_base_failed(F.col("m")) & passes_rules(F.col("m"), F.col("language"), rules)).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows whose text passes the base rule and the table of rules, with their own columns."""
-    good = _with(measure_text(docs["text"]), lambda m: ~is_base_failed(m) & passes_rules(m, rules))
+    good = _with(measure_text(docs["text"]), lambda m: ~is_base_failed(m) & passes_rules(m, _language(docs), rules))
     return docs.filter(good)
