@@ -93,8 +93,9 @@ def top_k(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     Both inputs have id and vector (array of long). A query's own id is not among its
     results; ties go to the smaller id; with fewer than k others, all are returned.
     Rows with a null id, a null or empty vector or a null component take no part. Shorter vectors
-    count as filled up with zeros. Scores must fit 64 bits. Repeated rows are returned
-    as often as they occur. Other columns are ignored.
+    count as filled up with zeros. Scores must fit 64 bits. Repeated items are
+    returned as often as they occur; of queries that share an id, the smallest vector
+    counts. Other columns are ignored.
 
     Vectors go to shards of about 8,192 rows and queries to blocks of about 2,048, both
     by a hash of the id; every block of queries meets every shard once.
@@ -102,6 +103,7 @@ def top_k(queries: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     full = (F.col("id").isNotNull() & (F.size("vector") > 0)
             & F.forall("vector", lambda x: x.isNotNull()))
     queries, items = (d.select("id", "vector").filter(full) for d in (queries, items))
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     shards, groups = (max(1, math.ceil(d.count() / n)) for d, n in ((items, SHARD_ROWS), (queries, QUERY_ROWS)))
     spread = lambda name, n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     left = _pack(items, "shard", shards).select("*", spread("query_block", groups))
