@@ -24,11 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bitmaps import BITS, has_bit, make_bitmap
 from ledgerlens.session import work_path
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_ENDS))
-_BITS = 1 << 27  # the bitmap of frequent phrases: 16 MB, whatever the input
+_BITS = BITS  # of the frequent phrases
 _CODE_BITS = 40  # short codes compress better; equal ones only add to each other's count
 _MOST_WORDS = 9  # in a phrase
 _BYTES_AT_ONCE = 16_000_000
@@ -64,35 +65,6 @@ class _Words:
         return found
 
 
-def _has_bit(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    places = codes & np.uint64(8 * len(bitmap) - 1)
-    return bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
-def _slices(text: bytes) -> Iterator[bytes]:
-    """A text in slices that end where a piece does."""
-    start = 0
-    while start < len(text):
-        end = text.find(b"\n", start + _BYTES_AT_ONCE)
-        end = len(text) if end < 0 else end
-        yield text[start:end]
-        start = end
-
-
-def _read_words(parts: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
-    """The words of all rows of lang and text, many texts of a language at a time."""
-    held, size = {}, 0
-    for part in parts:
-        for lang, text in zip(part.column(0).to_pylist(), part.column(1)):
-            for piece in _slices((text.as_py() or b"").translate(_PLAIN)):
-                held.setdefault(lang, []).append(piece)
-                size += len(piece)
-                if size > _BYTES_AT_ONCE:
-                    yield from (_Words(*item) for item in held.items())
-                    held, size = {}, 0
-    yield from (_Words(*item) for item in held.items())
-
-
 def _frequent(texts: DataFrame, sizes: range, min_count: int, pairs: Broadcast | None = None) -> np.ndarray:
     """A bitmap with the bits of all phrases of some sizes found ``min_count`` times or more.
 
@@ -100,7 +72,7 @@ def _frequent(texts: DataFrame, sizes: range, min_count: int, pairs: Broadcast |
     """
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _read_words(parts):
-            near, found = _has_bit(pairs.value, words.codes(2)) if pairs else None, []
+            near, found = has_bit(pairs.value, words.codes(2)) if pairs else None, []
             for size in sizes:
                 counts = words.whole(size)
                 for i in range(size - 1 if pairs else 0):
@@ -109,15 +81,8 @@ def _frequent(texts: DataFrame, sizes: range, min_count: int, pairs: Broadcast |
             codes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
-    place = F.pmod("code", F.lit(_BITS)) + 1
-    found = (texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= min_count)
-             .select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-             .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bitmap = np.zeros((_BITS >> 15, 4096), np.uint8)
-    for row in found.toLocalIterator():  # 4,096 rows of 4 KB at most
-        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.reshape(-1)
+    found = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return make_bitmap(found.filter(F.col("n") >= min_count), _BITS)
 
 
 def _count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
@@ -136,7 +101,7 @@ def _count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
             numbers, columns = words.numbers, []
             goes_on = np.ones(len(numbers), bool)
             for i in range(longest):  # the word i places on leads the window's column i + 1
-                goes_on = goes_on[:len(numbers) - i] & words.whole(i + 1) & _has_bit(bitmap.value, words.codes(i + 1))
+                goes_on = goes_on[:len(numbers) - i] & words.whole(i + 1) & has_bit(bitmap.value, words.codes(i + 1))
                 columns.append(np.append(np.where(goes_on, numbers[i:], 0), np.zeros(i, numbers.dtype)))
             table = pa.table([pa.array(c[numbers > 0]) for c in columns], names)
             table = table.group_by(names).aggregate([([], "count_all")]).combine_chunks()

@@ -15,11 +15,13 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.bitmaps import part_by_ids
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import work_path
 
@@ -98,15 +100,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.filter((F.col("a") < F.col("b")) & near).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, for each row of doc_id and text.
-
-    Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
-    ``component_id`` is the smallest doc_id that links lead to, the row's own included.
-    Null, empty and blank texts have the fingerprint zero and are linked like any other.
-    Equal fingerprints are joined up first, so copies cost no pairs. Rows without a
-    doc_id get the component of their fingerprint, null if it has no other rows.
-    """
+def _components(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id and fingerprint, and each fingerprint's root and component_id."""
     spark = docs.sparkSession
     path = work_path(spark, "fingerprints", fresh=True)
     fingerprints(docs, shingle).write.parquet(path)
@@ -119,19 +114,54 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     rooted = (classes.join(roots, classes["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    merged = rooted.join(least, "root").select("fingerprint", "component_id")
+    return prints, rooted.join(least, "root").select("fingerprint", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits) and component_id, for each row of doc_id and text.
+
+    Documents are linked when their fingerprints differ in at most ``max_bits`` bits;
+    ``component_id`` is the smallest doc_id that links lead to, the row's own included.
+    Null, empty and blank texts have the fingerprint zero and are linked like any other.
+    Equal fingerprints are joined up first, so copies cost no pairs. Rows without a
+    doc_id get the component of their fingerprint, null if it has no other rows.
+    """
+    prints, merged = _components(docs, shingle, max_bits)
     return (prints.join(merged, "fingerprint", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows whose doc_id is the smallest of its near-duplicate group, with their own columns.
+    """One row of each near-duplicate group, that with its smallest doc_id, with its own columns.
 
-    Rows without a doc_id go. The ids to remove are fewer than those to keep; they are
-    stored first, so Spark knows their size and moves the texts only when they are many.
+    Of a group without any doc_id, and of rows that share the smallest one, one row stays.
+    Only documents that may have to go are joined with the ids to remove; the texts of the
+    others stay where they are.
     """
-    path = work_path(docs.sparkSession, "near-duplicates", fresh=True)
-    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
-    near_duplicates(docs, shingle, max_bits).groupBy("doc_id").agg(first).filter("NOT first").select("doc_id") \
-        .write.parquet(path)
-    return docs.filter("doc_id IS NOT NULL").join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti")
+    spark = docs.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = work_path(spark, name, fresh=True)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    prints, merged = _components(docs, shingle, max_bits)
+    merged = stored(merged, "components")
+    first = F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")
+    counted = prints.join(merged, "fingerprint").groupBy("doc_id").agg(first, F.count("*").alias("n"))
+    gone = stored(counted.filter("doc_id IS NULL OR NOT first OR n > 1"), "near-duplicates")
+    some, others = part_by_ids(docs, gone)
+    kept = others.unionByName(some.filter("doc_id IS NOT NULL").join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
+    unclear = gone.filter("doc_id IS NULL OR (first AND n > 1)")
+    if unclear.isEmpty():
+        return kept
+
+    @F.pandas_udf("long")
+    def code(text: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t or "", shingle) for t in text], np.uint64).view(np.int64))
+
+    rows = some.filter("doc_id IS NULL").unionByName(some.join(unclear.select("doc_id"), "doc_id", "left_semi").select(*docs.columns))
+    rows = rows.select(F.struct(*docs.columns).alias("row"), code("text").alias("fingerprint")).join(merged, "fingerprint")
+    only = F.row_number().over(Window.partitionBy("root").orderBy("fingerprint"))
+    return kept.unionByName(rows.filter(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+                            .withColumn("only", only).filter("only = 1").select("row.*"))

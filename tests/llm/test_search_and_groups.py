@@ -228,3 +228,33 @@ def test_mixture_keeps_every_document_and_its_weights(spark, odd_docs, no_docs):
     assert half == pytest.approx(15_000, rel=0.05)
     assert mix_sources(odd_docs, TOKENIZER, max_repeats=1.5).select("doc_id").distinct().count() == odd_docs.count()
     assert mix_sources(no_docs, TOKENIZER, max_repeats=1.5).count() == 0
+
+
+def test_one_row_stays_of_groups_without_clear_ids(spark):
+    """Null and repeated ids: exact copies, near copies, and texts of their own."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, a), (None, b), (7, b), (8, c), (8, c), (9, c), (8, "a text of its own"), (10, "another one"), (None, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, root string").repartition(3)
+    kept = sorted((str(r.doc_id), str(r.text)) for r in keep_first_of_each_group(docs).collect())
+    assert kept == sorted([("None", a), ("7", b), ("8", c), ("8", "a text of its own"), ("10", "another one"), ("None", "None")])
+
+
+def test_a_repeated_query_is_answered_once(spark):
+    items = spark.createDataFrame([(i, [i, 1]) for i in range(20)] + [(3, [3, 1])], "id long, vector array<long>")
+    found = top_k(items.filter("id = 3"), items, k=10).collect()
+    assert [r.id for r in sorted(found, key=lambda r: r["rank"])] == list(range(19, 9, -1))
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="overflow-hidden"><article>{}</article></div>', '<div class="content has-sidebar"><article>{}</article></div>',
+    '<div class="no-menu"><article>{}</article></div>', '<div class="social-layout"><article>{}</article></div>',
+    '<form id="aspnetForm"><main>{}</main></form>', '<div class="sidebar"><article>{}</article></div>'])
+def test_wrappers_with_unlucky_names_keep_the_article(page):
+    inside = '<p>One.</p><p class="share-price">Two.</p><section class="related-work"><p>Three.</p></section>'
+    page = f"<body><nav>Home</nav>{page.format(inside)}<div class='site-footer'>Imprint</div></body>"
+    assert Page(page).text() == "One.\nTwo.\nThree."
+
+
+def test_teasers_beside_the_article_still_go():
+    page = '<article><p>Text.</p></article><div class="related-posts"><article><p>A longer teaser of another text.</p></article></div>'
+    assert Page(page).text() == "Text."

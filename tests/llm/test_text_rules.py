@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
-from ledgerlens.llm.line_dedup import LineRuns, dedup_lines
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerlens.llm.line_dedup import LineRuns, dedup_lines, drop_common_lines
 from ledgerlens.llm.quality import judge_quality, keep_good_documents
 from ledgerlens.llm.url_rules import judge_urls
 
@@ -60,14 +63,45 @@ def test_lines_match_plain_python(odd_docs, odd_texts, no_docs):
 def test_later_batches_lose_the_lines_of_earlier_ones(spark, scratch):
     runs, line = LineRuns(spark, f"{scratch}/runs", fanout=3), "a line of more than twenty characters"
     batch = lambda *rows: spark.createDataFrame(list(rows), "doc_id long, text string")
-    got = lambda docs: {r.doc_id: r.text for r in dedup_lines(docs, runs, min_docs=2).collect()}
-    assert got(batch((1, line), (2, f"x\n{line}"), (None, line))) == {1: "", 2: f"x\n{line}", None: line}
+    got = lambda docs, name="": {r.doc_id: r.text for r in dedup_lines(docs, runs, name or str(docs.first()), min_docs=2).collect()}
+    first = batch((1, line), (2, f"x\n{line}"), (None, line))
+    assert got(first, "a") == got(first, "a") == {1: "", 2: f"x\n{line}", None: line}  # done again, it keeps its own lines
     assert got(batch((3, f"{line}\ny"))) == {3: "y"}
     assert sorted(runs.levels().values()) == [0, 0]
     assert got(batch((4, f"{line.upper()}\nz and more text in here"))) == {4: "z and more text in here"}
     assert sorted(runs.levels().values()) == [1]  # three runs became one
     assert got(batch((5, f"{line}\nz and more text in here"))) == {5: ""}
     assert runs.known().filter("n_docs = 5").count() == 1
+    assert got(first, "a") == {1: "", 2: f"x\n{line}", None: line}  # also after its run was merged
+    with pytest.raises(ValueError):
+        dedup_lines(first, runs)
+
+
+def test_columns_may_have_the_operators_own_names(spark):
+    line = "a line of more than twenty characters"
+    docs = spark.createDataFrame([(i, f"{line}\n{i}", "x", "y", "z") for i in range(4)],
+                                 "doc_id long, text string, lost_by string, lost_keys string, own string")
+    found = drop_common_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.lost_by, r.own) for r in found.collect()) == [
+        (0, "0", "x", "z"), (1, "1", "x", "z"), (2, "2", "x", "z"), (3, f"{line}\n3", "x", "z")]
+
+
+def test_languages_without_listed_stop_words_are_not_judged_by_them(spark):
+    """Invented prose; a text in a listed language without any of its stop words still goes."""
+    texts = {"ru": "Вчера вечером мы долго гуляли вдоль реки, потом зашли домой, выпили чаю, почитали книгу вслух, "
+                   "обсудили планы, вспомнили старых друзей, наконец легли спать поздно ночью.",
+             "pl": "Wczoraj wieczorem długo spacerowaliśmy wzdłuż rzeki, potem wróciliśmy domem, wypiliśmy herbatę, "
+                   "czytaliśmy książkę, omawialiśmy plany, wspominaliśmy dawnych przyjaciół, wreszcie poszliśmy spać.",
+             "fi": "Eilen illalla kävelimme pitkään joen varrella, sitten palasimme kotiin, joimme teetä, luimme kirjaa "
+                   "ääneen, puhuimme suunnitelmista, muistelimme vanhoja ystäviä, lopulta menimme nukkumaan myöhään.",
+             "en": "river house table window garden street market bridge forest mountain valley summer winter spring "
+                   "autumn morning evening night stone paper glass"}
+    docs = spark.createDataFrame([(lang, text) for lang, text in texts.items()], "doc_id string, text string") \
+        .withColumn("lang", F.col("doc_id"))
+    assert {r.doc_id for r in judge_quality(docs).filter("kept").collect()} == {"ru", "pl", "fi"}
+    assert {r.doc_id for r in keep_good_documents(docs).collect()} == {"ru", "pl", "fi"}
+    assert judge_quality(docs.drop("lang")).filter("kept").count() == 4  # an unknown language has no list
 
 
 def test_urls_match_plain_python(spark):
