@@ -38,9 +38,16 @@ _MANIFEST = "shard int, file string, n_documents long, n_tokens long"
 _READ = "doc_id long, start long, n_tokens long, ids binary"
 
 
+def store_name(path: str) -> str:
+    """A folder's name for pyarrow, from the name that Spark has for it."""
+    for pattern, name in ((r"^file:/+", "file:///"), (r"^s3[an]://", "s3://"), (r"^dbfs:/+", "/dbfs/")):
+        path = re.sub(pattern, name, path)
+    return path
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder named as Spark names it, and the folder's path there."""
-    uri = re.sub(r"^file:/+", "file:///", path)
+    uri = store_name(path)
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
     return fs.FileSystem.from_uri(uri)

@@ -14,7 +14,7 @@ import zstandard
 
 from ledgerlens.llm.packing import SumOfSquaresPacker, pack_documents
 from ledgerlens.llm.token_shards import (ShardReader, ShardWriter, open_store, read_manifest, read_token_shards,
-                                         write_token_shards)
+                                         store_name, write_token_shards)
 from ledgerlens.llm.words import read_spec, word_tokenizer
 
 FILES = {"byte_bpe_50k.json": 0, "word_bpe_49k.json": 1}
@@ -150,3 +150,8 @@ def test_manifest_lists_finished_files(spark, odd_docs, scratch):
     write_token_shards(odd_docs, f"{scratch}/m", path_of("byte_bpe_50k.json"), 0)
     listed = {r.file for r in read_manifest(spark, f"{scratch}/m").collect()}
     assert listed == set(os.listdir(f"{scratch}/m/shards"))
+
+
+def test_names_of_shared_storage():
+    names = {"file:/a/b": "file:///a/b", "s3a://bucket/a": "s3://bucket/a", "dbfs:/a": "/dbfs/a", "/a": "/a", "hdfs://n/a": "hdfs://n/a"}
+    assert {name: store_name(name) for name in names} == names
