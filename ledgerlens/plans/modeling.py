@@ -47,10 +47,13 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, model_root: str, ver
     Both are compared on the customers that the active model's own split held out; the
     new model is trained with the same split, so neither has seen them. Returns a row for
     candidate and current: held-out rows, area under the ROC curve, and which is active.
-    Earlier versions stay as they are; ``ML.activate`` goes back to one.
+    Earlier versions stay as they are; ``ML.activate`` goes back to one. A model that
+    learned from all customers, as tuned ones do, cannot be compared and is an error.
     """
     current = ML.active_version(spark, model_root)
     known = ML.read_metadata(spark, model_root, current)
+    if "seed" not in known or "test_share" not in known:
+        raise ValueError(f"model {current} held out no customers to compare with; activate a trained version first")
     training = build_training_set(spark, data_dir)
     ML.train(training, model_root, version, known["seed"], known["test_share"])
     rows = ML.cast_features(ML.labelled_rows(training), known["features"])

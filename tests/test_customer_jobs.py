@@ -119,3 +119,10 @@ def test_better_models_are_promoted_and_rolled_back(spark, sf_small, scratch):
     assert ML.active_version(spark, scratch) == "v2"
     ML.activate(spark, scratch, "v1")
     assert ML.active_version(spark, scratch) == "v1"
+
+
+def test_models_without_held_out_customers_are_not_challenged(spark, monkeypatch):
+    monkeypatch.setattr(ML, "active_version", lambda *a: "tuned")
+    monkeypatch.setattr(ML, "read_metadata", lambda *a: {"version": "tuned", "features": []})
+    with pytest.raises(ValueError, match="tuned held out no customers"):
+        modeling.retrain_and_promote(spark, "unused", "unused", "v2")
