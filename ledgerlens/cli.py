@@ -13,7 +13,7 @@ import argparse
 import datetime as dt
 
 from ledgerlens.operators.modeling import activate, active_version
-from ledgerlens.plans import audit, cleaning, delivery, features, landing, modeling, scoring
+from ledgerlens.plans import alerts, audit, cleaning, delivery, features, landing, modeling, scoring
 from ledgerlens.session import build_session
 from ledgerlens.streaming import jobs
 
@@ -56,6 +56,12 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("clean", help="repair posted transactions, write them with a quarantine and a report")
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("clean-training-set", help="write the training set of repaired transactions and undisputed labels")
+    p.add_argument("--data", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("alerts", help="check all limits and add new alerts to the alert table")
+    p.add_argument("--data", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("refresh", help="take new landed files and bring the training set up to date; "
                                        "run again with the same root, it goes on where it stopped")
     p.add_argument("--posted", required=True)
@@ -97,6 +103,10 @@ def main(argv: list[str] | None = None) -> None:
         out = modeling.score_with_model(spark, args.data, args.models, args.version, args.out)
     elif args.job == "clean":
         out = cleaning.clean_transactions_to(spark, args.data, args.out)
+    elif args.job == "clean-training-set":
+        out = cleaning.clean_training_set_to(spark, args.data, args.out)
+    elif args.job == "alerts":
+        out = alerts.raise_alerts_to(spark, args.data, args.out)
     elif args.job == "refresh":
         out = landing.refresh_to(spark, args.posted, args.landing, args.labels, args.root)
     elif args.job == "risk-report":

@@ -24,6 +24,7 @@ from ledgerlens.functions.text import CREDIT_TYPE_WORDS, DEBIT_TYPE_WORDS, clean
 from ledgerlens.functions.timefn import epoch_micros, from_epoch_micros
 from ledgerlens.operators.quantiles import exact_percentiles
 from ledgerlens.session import work_path
+from ledgerlens.sources.schemas import LABEL
 
 REQUIRED_TXN = ("transaction_id", "customer_id", "amount")
 
@@ -275,13 +276,44 @@ def cleaning_report(cleaned: DataFrame) -> DataFrame:
 def latest_deliveries(tx: DataFrame) -> DataFrame:
     """Collapse re-deliveries: one row per transaction_id, the latest by ``loaded_at``.
 
-    Exact copies and corrected re-sends of an id become its latest row; rows
-    without an id cannot be matched and are kept as they are. One aggregate by
-    id with ``max_by``, partially aggregated before the shuffle.
+    Exact copies and corrected re-sends of an id become its latest row; rows loaded at the
+    same time are told apart by their other values, so the choice never depends on the
+    order of reading. Rows without an id cannot be matched and are kept as they are. One
+    aggregate by id, partially aggregated before the shuffle.
     """
     cols = tx.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                      F.struct(F.col("loaded_at"), F.col("amount"), F.col("txn_timestamp")))
+    first = ["loaded_at", "amount", "txn_timestamp", "customer_id", "txn_type", "description"]
+    latest = F.max(F.struct(*dict.fromkeys([*first, *cols])))
     keyed = (tx.filter(F.col("transaction_id").isNotNull())
              .groupBy("transaction_id").agg(latest.alias("_r")).select("_r.*"))
-    return keyed.unionByName(tx.filter(F.col("transaction_id").isNull()).select(*cols))
+    return keyed.select(*cols).unionByName(tx.filter(F.col("transaction_id").isNull()).select(*cols))
+
+
+def superseded_deliveries(tx: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of ``tx`` that ``latest_deliveries`` leaves out; ``n_rows`` counts equal ones.
+
+    Only ids delivered more than once take part in the comparison of whole rows.
+    """
+    repeated = (tx.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+                .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"))
+    delivered, kept = (rows.select(*tx.columns, F.lit(sign).alias("_sign")).join(repeated, "transaction_id", "left_semi")
+                       for rows, sign in ((tx, 1), (latest, -1)))
+    return (delivered.unionByName(kept).groupBy(*tx.columns).agg(F.sum("_sign").alias("n_rows"))
+            .filter("n_rows > 0"))
+
+
+def settled_labels(labels: DataFrame) -> DataFrame:
+    """One row per customer whose valid labels (0 or 1) all agree."""
+    return (labels.filter(F.col("customer_id").isNotNull() & F.col(LABEL).isin(0, 1))
+            .groupBy("customer_id").agg(F.min(LABEL).alias(LABEL), F.max(LABEL).alias("_highest"))
+            .filter(F.col(LABEL) == F.col("_highest")).drop("_highest"))
+
+
+def rejected_labels(labels: DataFrame, settled: DataFrame) -> DataFrame:
+    """The label rows that ``settled_labels`` does not use, with the reason."""
+    known = F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))
+    tagged = labels.withColumn("reason", F.when(F.col("customer_id").isNull(), "missing customer_id")
+                               .when(~known, "label is not 0 or 1"))
+    disputed = (tagged.filter("reason IS NULL").join(settled, "customer_id", "left_anti")
+                .withColumn("reason", F.lit("labels disagree")))
+    return tagged.filter("reason IS NOT NULL").unionByName(disputed)

@@ -109,6 +109,30 @@ def score_customers(tx: DataFrame, model: LogisticModel | None) -> DataFrame:
         "prediction", classify(F.col("probability"), model.threshold))
 
 
+def explain_scores(inputs: DataFrame, model: LogisticModel | None) -> DataFrame:
+    """Nine rows per customer: what each model input adds to the score against the average customer.
+
+    ``contribution`` is the input's weight times its distance from the mean over customers
+    with all inputs, so a customer's contributions add up to its log-odds less those of the
+    average. ``reason_rank`` 1 raises the score most; ties go by name. A customer with a
+    missing input has no score and so no reasons. ``inputs`` is read twice: store it first.
+    """
+    model = require_model(model)
+    means = inputs.dropna(subset=MODEL_INPUTS).agg(*[F.avg(c).alias(c) for c in MODEL_INPUTS]).first()
+    probability = logistic_probability([F.col(c) for c in MODEL_INPUTS], model)
+    reasons = []
+    for name, weight in zip(MODEL_INPUTS, model.weights):
+        value = F.col(name).cast("double")
+        added = F.when(F.col("probability").isNotNull(), F.lit(float(weight)) * (value - F.lit(means[name])))
+        reasons.append(F.struct((-added).alias("lowers"), F.lit(name).alias("feature"), value.alias("value"),
+                                added.alias("contribution")))
+    ranked = inputs.withColumn("probability", probability).select(
+        "customer_id", "probability", F.posexplode(F.sort_array(F.array(*reasons))).alias("place", "reason"))
+    rank = F.when(F.col("probability").isNotNull(), F.col("place") + 1)
+    return ranked.select("customer_id", "reason.feature", "reason.value", "reason.contribution",
+                         rank.alias("reason_rank"), "probability")
+
+
 def score_changes(before: DataFrame, after: DataFrame, model: LogisticModel | None) -> DataFrame:
     """Customers whose model inputs differ between two tables of them, with both scores.
 

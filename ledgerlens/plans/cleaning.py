@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning as CL
+from ledgerlens.operators.features import training_features
 from ledgerlens.session import work_path
 from ledgerlens.sources import tables
-from ledgerlens.sources.schemas import BANK_TXNS
-from ledgerlens.sources.sinks import write_table
+from ledgerlens.sources.schemas import BANK_TXNS, TRAINING_COLUMNS
+from ledgerlens.sources.sinks import write_and_reload, write_table
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str,
@@ -50,6 +51,16 @@ def impute_descriptions(spark: SparkSession, data_dir: str, mode: str = "fill")
         "transaction_id", "txn_type", "description", "was_missing")
 
 
+def _write_repaired(tx: DataFrame, output_root: str) -> DataFrame:
+    """Writes all repaired and removed rows of ``tx`` with a report; returns the repaired ones."""
+    outcome = F.when(F.col("reason").isNull(), "cleaned").otherwise("quarantined")
+    cleaned = CL.clean_transactions(tx).withColumn("outcome", outcome)
+    write_table(cleaned, f"{output_root}/rows", partition_by=["outcome"])
+    written = tx.sparkSession.read.schema(cleaned.schema).parquet(f"{output_root}/rows")
+    write_table(CL.cleaning_report(written), f"{output_root}/report")
+    return written.filter("outcome = 'cleaned'")
+
+
 def clean_transactions_to(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
     """Repairs the posted transactions and writes them below ``output_root``.
 
@@ -57,15 +68,33 @@ def clean_transactions_to(spark: SparkSession, data_dir: str, output_root: str)
     ``rows/outcome=quarantined`` has the removed rows with their reason, and ``report``
     the rows read, removed and filled by each step.
     """
-    outcome = F.when(F.col("reason").isNull(), "cleaned").otherwise("quarantined")
-    cleaned = CL.clean_transactions(tables.read_bank_txns(spark, data_dir)).withColumn("outcome", outcome)
-    write_table(cleaned, f"{output_root}/rows", partition_by=["outcome"])
-    written = spark.read.schema(cleaned.schema).parquet(f"{output_root}/rows")
-    write_table(CL.cleaning_report(written), f"{output_root}/report")
-    return written.filter("outcome = 'cleaned'").select(
+    return _write_repaired(tables.read_bank_txns(spark, data_dir), output_root).select(
         *BANK_TXNS.fieldNames(), "time_imputed", "type_imputed", "description_imputed")
 
 
+def clean_training_set_to(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """The training set without known faults, written to ``output_root/training_set``.
+
+    Features come from the latest delivery of each transaction, repaired as in
+    ``clean_transactions_to``. A customer is in it if it has such transactions and its valid
+    labels agree. What was left out lies beside it: ``transactions/rows/outcome=quarantined``,
+    ``superseded`` (earlier deliveries and copies, with their number) and ``rejected_labels``.
+    """
+    tx, labels = tables.read_bank_txns(spark, data_dir), tables.read_credit_labels(spark, data_dir)
+    latest = write_and_reload(spark, CL.latest_deliveries(tx), work_path(spark, "latest_deliveries", fresh=True))
+    superseded = CL.superseded_deliveries(tx, latest).withColumn("reason", F.lit("superseded delivery"))
+    write_table(superseded, f"{output_root}/superseded")
+    settled = CL.settled_labels(labels)
+    write_table(CL.rejected_labels(labels, settled), f"{output_root}/rejected_labels")
+    repaired = _write_repaired(latest, f"{output_root}/transactions")
+    return write_and_reload(spark, training_features(repaired).join(settled, "customer_id"),
+                            f"{output_root}/training_set", columns=TRAINING_COLUMNS)
+
+
+def build_clean_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_training_set_to(spark, data_dir, work_path(spark, "clean_training_set", fresh=True))
+
+
 def clean_posted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions_to(spark, data_dir, work_path(spark, "cleaned", fresh=True))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import feature_prep as FP
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import monitoring as MON
+from ledgerlens.operators.joint_drift import joint_drift
 from ledgerlens.plans.features import TRAINING_SET_SQL, build_training_set, training_rows
 from ledgerlens.session import checkpoint_root, work_path
 from ledgerlens.sources import tables
@@ -89,18 +90,22 @@ def monthly_feature_snapshots(spark: SparkSession, data_dir: str,
                                           first_month, last_month)
 
 
+def _compared_snapshots(spark: SparkSession, data_dir: str, baseline: dt.date, current: dt.date) -> list[DataFrame]:
+    """The feature rows of two months, stored once: every branch of a comparison reads them."""
+    checkpoint_root(spark)
+    snaps = feat.monthly_feature_snapshots(tables.read_bank_txns(spark, data_dir), min(baseline, current),
+                                           max(baseline, current), only=[baseline, current]).checkpoint(eager=True)
+    return [snaps.filter(F.col("snapshot_month") == month) for month in (baseline, current)]
+
+
 def feature_drift_psi(spark: SparkSession, data_dir: str, baseline: dt.date = DRIFT_BASELINE,
                       current: dt.date = DRIFT_CURRENT) -> DataFrame:
-    tx = tables.read_bank_txns(spark, data_dir)
-    lo, hi = min(baseline, current), max(baseline, current)
-    # Two snapshot months, one row per customer each: stored once, then read by
-    # every branch of the comparison instead of being derived again for each.
-    checkpoint_root(spark)
-    snaps = feat.monthly_feature_snapshots(tx, lo, hi, only=[baseline, current]).checkpoint(
-        eager=True)
-    return MON.feature_drift_psi(snaps.filter(F.col("snapshot_month") == baseline),
-                                 snaps.filter(F.col("snapshot_month") == current),
-                                 FEATURE_COLUMNS)
+    return MON.feature_drift_psi(*_compared_snapshots(spark, data_dir, baseline, current), FEATURE_COLUMNS)
+
+
+def joint_feature_drift(spark: SparkSession, data_dir: str, baseline: dt.date = DRIFT_BASELINE,
+                        current: dt.date = DRIFT_CURRENT, seed: int = 42) -> DataFrame:
+    return joint_drift(*_compared_snapshots(spark, data_dir, baseline, current), FEATURE_COLUMNS, seed)
 
 
 def monthly_affordability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def score_customers_batch(spark: SparkSession, data_dir: str, output_path: str,
     return write_and_reload(spark, scores, output_path)
 
 
+def explain_customer_scores(spark: SparkSession, data_dir: str, model: LogisticModel | None = None) -> DataFrame:
+    """The reasons behind every customer's score, built from the posted transactions."""
+    model = SC.require_model(model)
+    inputs = write_and_reload(spark, SC.model_input_features(tables.read_bank_txns(spark, data_dir)),
+                              work_path(spark, "explained_inputs", fresh=True))
+    return SC.explain_scores(inputs, model)
+
+
 def customer_risk_report(spark: SparkSession, data_dir: str, output_path: str, model: LogisticModel | None = None,
                          model_root: str | None = None, version: str | None = None) -> DataFrame:
     """Each customer's score, risk bands, recent salary and missing ratios, written to ``output_path``.
