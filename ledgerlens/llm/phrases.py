@@ -65,6 +65,30 @@ class _Words:
         return found
 
 
+def _slices(text: bytes) -> Iterator[bytes]:
+    """A text in slices that end where a piece does."""
+    start = 0
+    while start < len(text):
+        end = text.find(b"\n", start + _BYTES_AT_ONCE)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
+def _read_words(parts: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+    """The words of all rows of lang and text, many texts of a language at a time."""
+    held, size = {}, 0
+    for part in parts:
+        for lang, text in zip(part.column(0).to_pylist(), part.column(1)):
+            for piece in _slices((text.as_py() or b"").translate(_PLAIN)):
+                held.setdefault(lang, []).append(piece)
+                size += len(piece)
+                if size > _BYTES_AT_ONCE:
+                    yield from (_Words(*item) for item in held.items())
+                    held, size = {}, 0
+    yield from (_Words(*item) for item in held.items())
+
+
 def _frequent(texts: DataFrame, sizes: range, min_count: int, pairs: Broadcast | None = None) -> np.ndarray:
     """A bitmap with the bits of all phrases of some sizes found ``min_count`` times or more.
 
