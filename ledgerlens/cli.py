@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("prepare-csv", help="audit CSV files and write their training set as CSV")
     p.add_argument("--transactions", required=True)
     p.add_argument("--labels", required=True)
+    p.add_argument("--one-line-rows", action="store_true", help="no text holds a line break: split large files")
     p.add_argument("--out", required=True)
     p = sub.add_parser("score", help="score all customers with a saved model, write the scores")
     p.add_argument("--data", required=True)
@@ -98,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "upsert":
         out = landing.upsert_to(spark, args.posted, args.landing, args.out, args.quarantine)
     elif args.job == "prepare-csv":
-        out = delivery.prepare_from_csv(spark, args.transactions, args.labels, args.out)
+        out = delivery.prepare_from_csv(spark, args.transactions, args.labels, args.out, args.one_line_rows)
     elif args.job == "score":
         out = modeling.score_with_model(spark, args.data, args.models, args.version, args.out)
     elif args.job == "clean":

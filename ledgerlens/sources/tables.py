@@ -56,14 +56,14 @@ def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, "request_log")), S.REQUEST_LOG)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], one_line_rows: bool = False) -> DataFrame:
     """A headered, quoted CSV read with every column as text, picked by header name.
 
-    Quoted text may hold line breaks, so one task reads each file: deliver many
-    files rather than a large one. Nothing is inferred, so a bad value is seen as the text it is before any
-    cast turns it into a null.
+    Quoted text may hold line breaks, so one task reads each file. For files without such
+    breaks, ``one_line_rows`` lets many tasks share a large one. Nothing is inferred, so a
+    bad value is seen as the text it is before any cast turns it into a null.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", not one_line_rows)
            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [c for c in columns if c not in raw.columns]
@@ -72,11 +72,11 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return as_text(raw, columns)
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions_csv(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Transactions from a headered, quoted CSV: columns picked by header name,
     missing markers as null, the time parsed strictly (``yyyy-MM-ddTHH:mm:ss``,
     or with a space), the amount as decimal(18,2). Bad values become null."""
-    text = read_csv_text(spark, path, S.TXN_TEXT_COLUMNS)
+    text = read_csv_text(spark, path, S.TXN_TEXT_COLUMNS, one_line_rows)
 
     def clean(c: str):
         return P.null_if_missing(F.col(c))
@@ -91,10 +91,10 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
         clean("description").alias("description"))
 
 
-def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_labels_csv(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Labels from a headered CSV, picked by header name; a label that is not a
     whole number becomes null."""
-    text = read_csv_text(spark, path, S.CREDIT_LABELS.fieldNames())
+    text = read_csv_text(spark, path, S.CREDIT_LABELS.fieldNames(), one_line_rows)
     label = F.trim(F.col("defaulted_within_90d"))
     return text.select(
         F.col("customer_id"),

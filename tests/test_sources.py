@@ -40,6 +40,20 @@ def test_labels_csv(spark, scratch):
     assert got == {"A": 1, "B": 0, "C": None, "D": None, "E": 2}
 
 
+def test_a_large_csv_of_one_line_rows_is_split(spark, scratch):
+    path = f"{scratch}/labels.csv"
+    with open(path, "w") as fh:
+        fh.write("customer_id,defaulted_within_90d\n" + "".join(f'"C{i}, x",{i % 2}\n' for i in range(50_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, split = tables.read_labels_csv(spark, path), tables.read_labels_csv(spark, path, one_line_rows=True)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == 50_000 and whole.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_training_set_csv_sink(spark, data_root, scratch):
     d = str(data_root / "sf0.001")
     rows = training_rows(spark, d)
