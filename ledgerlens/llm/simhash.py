@@ -95,7 +95,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         upper = F.transform(upper, lambda a: a + F.lit(1 << 32))  # keeps the two halves' anchors apart
         return prints.select(F.explode(F.concat(upper, lower)).alias("anchor"), F.col("fingerprint").alias(name))
 
-    met = at(1, "a").join(at(1 + max_bits // 2, "b"), "anchor")
+    # Spark's size estimate leaves out that each value has dozens of anchors, so it would broadcast them all.
+    met = at(1, "a").join(at(1 + max_bits // 2, "b").hint("merge"), "anchor")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return met.filter((F.col("a") < F.col("b")) & near).select("a", "b")
 

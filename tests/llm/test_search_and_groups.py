@@ -239,6 +239,14 @@ def test_one_row_stays_of_groups_without_clear_ids(spark):
     assert kept == sorted([("None", a), ("7", b), ("8", c), ("8", "a text of its own"), ("10", "another one"), ("None", "None")])
 
 
+def test_anchors_are_not_broadcast(spark):
+    """Each fingerprint has dozens, so even a small table of fingerprints has too many for one process."""
+    links = link_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_repeated_query_is_answered_once(spark):
     items = spark.createDataFrame([(i, [i, 1]) for i in range(20)] + [(3, [3, 1])], "id long, vector array<long>")
     found = top_k(items.filter("id = 3"), items, k=10).collect()
