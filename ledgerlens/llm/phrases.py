@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than each would alone, per language.
 
 Only one window starts at each word: the word with the next ones as further columns,
-null after the end of its piece of text. A Spark ROLLUP over those columns sums the
-window counts to the counts of all shorter phrases, so no phrase length needs a pass
-or an explosion of its own.
+null after the end of its piece of text. Equal windows are summed first. A Spark ROLLUP
+over those columns then sums the window counts to the counts of all shorter phrases, so
+no phrase length needs a pass or an explosion of its own.
 
 No phrase is more frequent than a part of it. Two passes count hashes, of words and
 pairs first, then of longer phrases whose pairs are frequent. A bitmap of the frequent
@@ -128,7 +128,8 @@ def _count_windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
                 goes_on = goes_on[:len(numbers) - i] & words.whole(i + 1) & has_bit(bitmap.value, words.codes(i + 1))
                 columns.append(np.append(np.where(goes_on, numbers[i:], 0), np.zeros(i, numbers.dtype)))
             table = pa.table([pa.array(c[numbers > 0]) for c in columns], names)
-            table = table.group_by(names).aggregate([([], "count_all")]).combine_chunks()
+            table = table.group_by(names).aggregate([([], "count_all")])
+            table = table.sort_by([(name, "ascending") for name in names]).combine_chunks()  # like rows compress better
             for batch in table.to_batches(max_chunksize=100_000):
                 chosen = [batch.column(name).to_numpy() for name in names]
                 spelt = [words.spelt.take(pa.array(c - 1, mask=c == 0)).cast(pa.string()) for c in chosen]
@@ -157,8 +158,9 @@ def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) -> tup
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary"))
     names = [f"w{i + 1}" for i in range(longest)]
     path = work_path(spark, "phrase-counts", fresh=True)
-    summed = _count_windows(texts, longest, min_count).rollup("lang", *names) \
-        .agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    # Summed before the ROLLUP, so tasks exchange their windows alone, without all shorter phrases of each.
+    windows = _count_windows(texts, longest, min_count).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    summed = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     # A window shorter than its level is counted at its own level.
     size = longest - F.bit_count("level")
     words = F.array_compact(F.array(*names))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -65,6 +66,13 @@ def test_phrases_match_brute_force(spark, monkeypatch, bits):
         assert sorted(tuple(r) for r in mine_phrases(docs, top=top).collect()) == plain_phrases(rows, top=top)
 
 
+def test_windows_with_the_same_first_words_stand_together(spark):
+    """Half the exchange of a large corpus is such windows; in this order, they compress well."""
+    docs = spark.createDataFrame([(lang or "und", (t or "").encode()) for lang, t in phrase_rows()], "lang string, text binary")
+    found = [(r.lang, r.w1, r.w2) for r in phrases._count_windows(docs.coalesce(1), 4, 5).collect()]
+    assert len(set(found)) > 100 and [key for key, _ in groupby(found)] == list(dict.fromkeys(found))
+
+
 def test_long_texts_are_cut_between_pieces(monkeypatch):
     monkeypatch.setattr(phrases, "_BYTES_AT_ONCE", 50)
     text = b"\n".join(b"word%d next" % i for i in range(40))
