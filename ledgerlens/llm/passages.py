@@ -11,7 +11,6 @@ same way.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import work_path
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 STRETCH, _GRAM = 25, 8
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
+_BYTES_AT_ONCE = 2_000_000
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -34,26 +34,38 @@ def _powers(base: int, n: int) -> np.ndarray:
         return np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(n, base, np.uint64))])
 
 
-def _hashed(words: list[str]) -> np.ndarray:
-    known: dict[str, int] = {}
-    for word in set(words):
-        known[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-    return np.array([known[w] for w in words], np.uint64)
-
-
 class Words:
-    """A text's words with hashes of any run of them, equal for equal runs anywhere."""
+    """The words of some texts, one text after the other, with hashes of any run of them.
 
-    def __init__(self, text: str):
-        found = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-        self.places = np.array(found, np.int64).reshape(-1, 2)
-        words = _hashed([text[a:b] for a, b in found])
+    Equal runs have equal hashes in any text. ``firsts`` and ``ends`` are where each
+    text's words begin and end; a run must not cross them.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        self._data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+        space = _IS_SPACE[self._data]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+        self._starts, self._stops = edges[::2], edges[1::2]
+        self._texts = 1 + np.cumsum([0, *(len(t) + 1 for t in texts)])  # where each text starts, and the end
+        bounds = np.searchsorted(self._starts, self._texts)
+        self.firsts, self.ends = bounds[:-1], bounds[1:]
+
+        offsets = np.concatenate([np.zeros(1, np.int64), np.cumsum(self._stops - self._starts)])
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self), [
+            None, pa.py_buffer(offsets), pa.py_buffer(self._data[~space])]).dictionary_encode()
+        spelt = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, spelt)), ">u8").astype(np.uint64)
         with np.errstate(over="ignore"):
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, len(words))[:-1])])
-            self._scale = _powers(_UNBASE, len(words))
+            hashes = hashes[words.indices.to_numpy()] * _powers(_BASE, len(self))[:-1]
+            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+            self._scale = _powers(_UNBASE, len(self))
 
     def __len__(self) -> int:
-        return len(self.places)
+        return len(self._starts)
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text that each place is in."""
+        return np.searchsorted(self.ends, places, "right")
 
     def runs(self, starts: np.ndarray, n: int) -> np.ndarray:
         """The hashes of the n words from each start on."""
@@ -67,9 +79,34 @@ class Words:
         """The positions kept: in every stretch, the smallest hash, the first of equals."""
         if len(self) < STRETCH + _GRAM - 1:
             return np.zeros(0, np.int64)
-        codes = self.runs(np.arange(len(self) - _GRAM + 1), _GRAM)
-        least = np.lib.stride_tricks.sliding_window_view(codes, STRETCH).argmin(axis=1)
-        return np.unique(least + np.arange(len(least)))
+        least = self.runs(np.arange(len(self) - _GRAM + 1), _GRAM)
+        places, width = np.arange(len(least)), 1
+        while width < STRETCH:  # the least of two stretches that overlap or touch is that of both
+            step = min(width, STRETCH - width)
+            places = np.where(least[step:] < least[:-step], places[step:], places[:-step])
+            least = np.minimum(least[step:], least[:-step])
+            width += step
+        lengths = self.ends - self.firsts
+        left = np.repeat(self.ends, lengths)[:len(places)] - np.arange(len(places))
+        return np.unique(places[left >= STRETCH + _GRAM - 1])
+
+    def chars(self, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of their text at which the n words from each start on begin and end."""
+        before = np.concatenate([np.zeros(1, np.int64), np.cumsum((self._data & 0xC0) != 0x80)])
+        text = before[self._texts[self.text_of(starts)]]
+        return before[self._starts[starts]] - text, before[self._stops[starts + n - 1]] - text
+
+
+def _read_words(parts: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Rows of doc_id, text and more, some at a time, with the words of their texts."""
+    for part in parts:
+        texts, first, size = [], 0, 0
+        for i, text in enumerate(part.column(1).cast(pa.binary())):
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= _BYTES_AT_ONCE or i == part.num_rows - 1:
+                yield part.slice(first, len(texts)), Words(texts)
+                texts, first, size = [], i + 1, 0
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -148,24 +185,26 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lead = min_words - STRETCH + 1  # what a passage still has after its first kept suffix starts
 
     def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                words = Words(text.as_py())
-                kept = words.minimisers()
-                kept = kept[kept + lead <= len(words)]
-                yield pa.RecordBatch.from_pydict({"doc_id": np.full(len(kept), doc_id, np.int64), "place": kept,
-                                                  "code": words.runs(kept, lead).view(np.int64)})
+        for part, words in _read_words(parts):
+            kept = words.minimisers()
+            text = words.text_of(kept)
+            inside = kept + lead <= words.ends[text]
+            kept, text = kept[inside], text[inside]
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0).take(pa.array(text)), "place": kept - words.firsts[text],
+                                              "code": words.runs(kept, lead).view(np.int64)})
 
     def starts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            for doc_id, text, kept in zip(part.column(0).to_pylist(), part.column(1), part.column(2)):
-                words = Words(text.as_py())
-                near = np.unique(np.array(kept.as_py(), np.int64)[:, None] - np.arange(STRETCH))
-                near = near[(near >= 0) & (near + min_words <= len(words))]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": np.full(len(near), doc_id, np.int64), "place": near,
-                    "first_char": words.places[near, 0], "end_char": words.places[near + min_words - 1, 1],
-                    "code": words.runs(near, min_words).view(np.int64)})
+        for part, words in _read_words(parts):
+            lengths = part.column(2).value_lengths().to_numpy()
+            first, end = np.repeat(words.firsts, lengths), np.repeat(words.ends, lengths)
+            kept, near = first + part.column(2).flatten().to_numpy(), np.zeros(len(words), bool)
+            for back in range(STRETCH):
+                near[(kept - back)[(kept - back >= first) & (kept - back + min_words <= end)]] = True
+            near = np.flatnonzero(near)
+            text, (first_char, end_char) = words.text_of(near), words.chars(near, min_words)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column(0).take(pa.array(text)), "place": near - words.firsts[text],
+                "first_char": first_char, "end_char": end_char, "code": words.runs(near, min_words).view(np.int64)})
 
     kept = _stored(docs.mapInArrow(suffixes, "doc_id long, place long, code long"), "suffixes")
     kept = _shared(kept, "shared-suffixes").groupBy("doc_id").agg(F.collect_list("place").alias("kept"))  # at most the text's own words

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.main_text import Page, extract_main_text
 from ledgerlens.llm.mixing import find_exponent, mix_sources, temperature_weights
-from ledgerlens.llm.passages import _compare_neighbours, shared_passages
+from ledgerlens.llm.passages import Words, _compare_neighbours, _read_words, shared_passages
 from ledgerlens.llm.simhash import fingerprint, keep_first_of_each_group, link_fingerprints, near_duplicates
 from ledgerlens.llm.topk import top_k
 
@@ -127,6 +128,25 @@ def test_passages_match_brute_force(spark, odd_docs, odd_texts, no_docs):
     assert shared_passages(no_docs).count() == 0
 
 
+def test_texts_are_read_together_as_if_alone():
+    rng = random.Random(4)
+    texts = ["", " \n", *(" ".join(rng.choice(["é", "ab", "𝒳y", "c"]) for _ in range(n)) + "\t" for n in (1, 31, 32, 33, 90, 400)), "", "a " * 99]
+    rows = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    (part, words), = _read_words([rows])  # one group for many short texts
+    assert part.num_rows == len(texts)
+    kept = words.minimisers()
+    for i, text in enumerate(texts):
+        alone, first = Words([text.encode()]), words.firsts[i]
+        places = np.arange(len(alone))
+        assert len(alone) == len(WORD.findall(text)) == words.ends[i] - first
+        assert (kept[words.text_of(kept) == i] - first == alone.minimisers()).all()
+        assert (words.runs(places + first, 1) == alone.runs(places, 1)).all()
+        spans = list(zip(*words.chars(places + first, 1)))
+        assert spans == [m.span() for m in WORD.finditer(text)]
+    (_, blank), = _read_words([rows.slice(0, 2)])
+    assert len(blank) == len(blank.minimisers()) == 0 and not list(_read_words([rows.slice(0, 0)]))
+
+
 def test_neighbours_in_sorted_rows():
     rng = np.random.default_rng(1)
     for _ in range(500):
