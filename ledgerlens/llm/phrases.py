@@ -32,7 +32,7 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijkl
 _BITS = BITS  # of the frequent phrases
 _CODE_BITS = 40  # short codes compress better; equal ones only add to each other's count
 _MOST_WORDS = 9  # in a phrase
-_BYTES_AT_ONCE = 16_000_000
+_BYTES_AT_ONCE = 4_000_000  # of text; its words take several times that memory in each worker
 _SALTS = 256
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -80,6 +82,19 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     assert len(pieces) > 5 and b"".join(pieces) == text and all(p.startswith(b"\n") for p in pieces[1:])
 
 
+def test_few_texts_are_held_at_once():
+    """All workers of an executor share its memory, so each may hold the words of a few texts only."""
+    texts = pa.array([b"one or two words. " * 55_000] * 24, pa.binary())
+    tracemalloc.start()
+    try:
+        n = sum(len(words.codes(2)[words.whole(2)])
+                for words in phrases._read_words(iter([pa.record_batch([pa.array(["en"] * 24), texts], ["lang", "text"])])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 24 * 55_000 * 3 and peak < 80_000_000
+
+
 def test_phrases_of_odd_tables(spark, odd_docs, no_docs):
     assert mine_phrases(no_docs).count() == 0
     rows = [(r.lang, r.text) for r in odd_docs.collect()]
